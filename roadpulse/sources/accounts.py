@@ -36,9 +36,19 @@ def city_zones(spark: SparkSession, base: str) -> DataFrame:
             .agg(F.min("time_zone").alias("time_zone")))
 
 
+_SIZE_CHECKS: dict[int, bool] = {}
+
+
 def small_side(df: DataFrame) -> DataFrame:
-    """Broadcast ``df`` when a bounded count shows it is small."""
-    return F.broadcast(df) if is_small(df) else df
+    """Broadcast ``df`` when a bounded count shows it is small.
+
+    The answer is remembered per logical plan, so a dimension read many times
+    in one session is counted once.
+    """
+    key = df.semanticHash()
+    if key not in _SIZE_CHECKS:
+        _SIZE_CHECKS[key] = is_small(df)
+    return F.broadcast(df) if _SIZE_CHECKS[key] else df
 
 
 def join_city(posts: DataFrame, city_accounts_df: DataFrame, how: str = "inner") -> DataFrame:
