@@ -79,7 +79,7 @@ def archive_page_audit(spark: SparkSession, base: str) -> DataFrame:
     pg = pages(spark, base).select(
         "page_id", "meta",
         F.transform(F.coalesce(F.col("data"), F.array()), lambda m: m["id"]).alias("ids"))
-    num = lambda c: c.cast("decimal(20,0)")
+    num = lambda c: c.try_cast("decimal(20,0)")
     pg = pg.withColumn("n_posts", F.size("ids").cast("int"))
     nums = F.transform("ids", lambda x: num(x))
     meta_ok = ((F.col("meta.result_count") == F.col("n_posts"))

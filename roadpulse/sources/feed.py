@@ -2,10 +2,11 @@
 
 Each row of ``feed_lines`` is one line of a landed file: a keep-alive blank,
 a JSON envelope ``{"data": Message, ...}``, an ``{"errors": [...]}`` object
-or a truncated line.  Lines are parsed with a declared schema; a line the
-parser cannot read lands in the corrupt-record field instead of failing the
-job.  The same expressions serve batch jobs over ``feed_lines`` and
-streaming jobs over newly landed files.
+or a truncated line.  A line is parsed once into a variant (NULL when it is
+not valid JSON) and its ``data`` object is read from it with the declared
+message schema (NULL when there is no ``data`` object), so bad lines are
+classified instead of failing the job.  The same expressions serve batch jobs
+over ``feed_lines`` and streaming jobs over newly landed files.
 """
 
 from __future__ import annotations
@@ -14,7 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadpulse.functions.timefmt import parse_created_at
-from roadpulse.sources.schemas import CORRUPT, FEED_ENVELOPE, FEED_LINE
+from roadpulse.sources.schemas import FEED_LINE, MESSAGE
 from roadpulse.sources.tables import read_table
 
 BLANK = "blank"
@@ -41,15 +42,16 @@ def feed_stream(spark: SparkSession, folder: str, glob: str = "*.parquet",
 
 
 def parsed(lines: DataFrame) -> DataFrame:
-    """Add ``env`` (the parsed envelope) and the line's parse ``status``:
-    blank, broken, error, no_id or NULL for a line carrying a post."""
-    env = F.from_json("payload", FEED_ENVELOPE, {"columnNameOfCorruptRecord": CORRUPT})
-    out = lines.withColumn("env", env)
+    """Add ``env`` (a struct whose ``data`` is the parsed message) and the
+    line's ``status``: blank, broken, error, no_id, or NULL for a post."""
+    doc = F.try_parse_json("payload")
+    data = F.try_variant_get(doc, "$.data", MESSAGE.simpleString())
+    out = lines.withColumn("_doc_ok", doc.isNotNull()).withColumn("env", F.struct(data.alias("data")))
     status = (F.when(F.col("payload").isNull() | F.col("payload").rlike(r"^\s*\z"), F.lit(BLANK))
-              .when(F.col("env").isNull() | F.col(f"env.{CORRUPT}").isNotNull(), F.lit(BROKEN))
+              .when(~F.col("_doc_ok"), F.lit(BROKEN))
               .when(F.col("env.data").isNull(), F.lit(ERROR))
               .when(F.col("env.data.id").isNull(), F.lit(NO_ID)))
-    return out.withColumn("status", status)
+    return out.withColumn("status", status).drop("_doc_ok")
 
 
 def post_columns() -> list[Column]:
