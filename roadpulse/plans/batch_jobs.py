@@ -68,7 +68,7 @@ def incident_reports_batch(spark: SparkSession, base: str) -> DataFrame:
     """Non-accident incident counts per city for the week, weekdays, weekend,
     the fixed UTC rush band and local rush hours, with averages."""
     rules = load_rules(spark, base)
-    posts = (once_per_id(city_posts(spark, base).select("id", "city", "ts", "text"))
+    posts = (city_posts(spark, base).select("id", "city", "ts", "text")
              .withColumn("local_s", fixed_local_epoch("ts")))
     names = F.array(
         F.when(study_period("week").contains(F.col("local_s")), F.lit("incident_types_week")),
@@ -79,8 +79,11 @@ def incident_reports_batch(spark: SparkSession, base: str) -> DataFrame:
         F.when(study_period("rush").contains(F.col("local_s")), F.lit("incident_types_rush_local")))
     tagged = posts.withColumn("reports", F.filter(names, lambda x: x.isNotNull()))
     tagged = tagged.where(F.size("reports") > 0).withColumn("label", label_expr(rules, "text"))
-    counts = (tagged.where(~F.col("label").isin(*NON_INCIDENT_LABELS))
-              .select("city", "label", F.explode("reports").alias("report"))
+    # Labels are computed before the de-duplicating shuffle, which then moves
+    # (id, city, label, reports) rather than the post text.
+    kept = once_per_id(tagged.where(~F.col("label").isin(*NON_INCIDENT_LABELS))
+                       .select("id", "city", "label", "reports"))
+    counts = (kept.select("city", "label", F.explode("reports").alias("report"))
               .groupBy("report", "city", "label").agg(F.count(F.lit(1)).alias("n")))
     divisors = _divisor_map([("incident_types_week", 7), ("incident_types_weekday", 5),
                              ("incident_types_weekend", 2),

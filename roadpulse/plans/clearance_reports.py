@@ -22,9 +22,8 @@ PAIR_COLUMNS = ["city", "location", "road", "report_id", "clearance_id",
 
 def clearance_roads(spark: SparkSession, base: str) -> DataFrame:
     """Every clearance post with the road the pairing rule extracts."""
-    p = once_per_id(city_posts(spark, base).where(R.clearance("text"))
-                    .select("id", "city", "location", "text"))
-    return p.select("id", "city", "location", pairing_road("text").alias("road"))
+    return once_per_id(city_posts(spark, base).where(R.clearance("text"))
+                       .select("id", "city", "location", pairing_road("text").alias("road")))
 
 
 def pair_reports(posts: DataFrame) -> DataFrame:
@@ -67,9 +66,10 @@ def episode_events(posts: DataFrame) -> DataFrame:
 
 
 def archive_episodes(spark: SparkSession, base: str) -> DataFrame:
-    p = once_per_id(city_posts(spark, base).select("id", "city", "location", "text", "ts")
-                    .where(R.clearance("text") | R.live_accident("text")))
-    return E.episodes(episode_events(p))
+    # Roads and flags are read from the text before the de-duplicating
+    # shuffle, which then moves only short columns.
+    p = city_posts(spark, base).select("id", "city", "location", "text", "ts")
+    return E.episodes(once_per_id(episode_events(p)))
 
 
 def clearance_durations(spark: SparkSession, base: str) -> DataFrame:

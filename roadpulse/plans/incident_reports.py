@@ -23,15 +23,18 @@ from roadpulse.sources.archive import city_posts, once_per_id
 FIXED_RUSH_BAND = (8 * HOUR, 11 * HOUR)
 
 
-def _timed_posts(spark: SparkSession, base: str, extra: list[str] | None = None) -> DataFrame:
-    cols = ["id", "city", "ts", "text"] + (extra or [])
-    return (once_per_id(city_posts(spark, base).select(*cols))
+def _timed_posts(spark: SparkSession, base: str) -> DataFrame:
+    """City posts (copies included) with fixed-shift local seconds."""
+    return (city_posts(spark, base).select("id", "city", "ts", "text")
             .withColumn("local_s", fixed_local_epoch("ts")))
 
 
 def _count_incidents(posts: DataFrame, rules) -> DataFrame:
-    labelled = posts.withColumn("label", label_expr(rules, "text"))
-    return (labelled.where(~F.col("label").isin(*NON_INCIDENT_LABELS))
+    """Label the posts, keep each id once and count non-accident labels.
+    Labels are computed before the de-duplicating shuffle, so it moves a
+    label rather than the post text."""
+    labelled = posts.select("id", "city", label_expr(rules, "text").alias("label"))
+    return (once_per_id(labelled.where(~F.col("label").isin(*NON_INCIDENT_LABELS)))
             .groupBy("city", "label").agg(F.count(F.lit(1)).alias("n")))
 
 
@@ -85,7 +88,7 @@ def city_incident_comparison(spark: SparkSession, base: str) -> DataFrame:
     posts = _timed_posts(spark, base).withColumn(
         "periods", period_array(F.col("local_s"), STUDY_PERIODS))
     posts = posts.where(F.size("periods") > 0).withColumn("label", label_expr(rules, "text"))
-    counts = (posts.where(F.col("label").isin(*names))
+    counts = (once_per_id(posts.where(F.col("label").isin(*names)).select("id", "city", "label", "periods"))
               .select("city", "label", F.explode("periods").alias("period"))
               .groupBy("period", "label", "city").agg(F.count(F.lit(1)).alias("n")))
     grid = (cities(spark, base)
@@ -99,29 +102,29 @@ def city_incident_comparison(spark: SparkSession, base: str) -> DataFrame:
 def message_labels(spark: SparkSession, base: str) -> DataFrame:
     """Every city post with its phrase-rule label."""
     rules = load_rules(spark, base)
-    return (once_per_id(city_posts(spark, base).select("id", "city", "text"))
-            .select("id", "city", label_expr(rules, "text").alias("label")))
+    return once_per_id(city_posts(spark, base).select(
+        "id", "city", label_expr(rules, "text").alias("label")))
 
 
 def accident_rule_flags(spark: SparkSession, base: str) -> DataFrame:
     """Which accident, incident and clearance rules accept each post, and its label."""
     rules = load_rules(spark, base)
-    p = once_per_id(city_posts(spark, base).select("id", "city", "text"))
-    return p.select("id", "city",
-                    R.batch_accident("text").alias("batch_accident"),
-                    R.live_accident("text").alias("live_accident"),
-                    R.live_incident("text").alias("live_incident"),
-                    R.clearance("text").alias("clearance"),
-                    label_expr(rules, "text").alias("label"))
+    return once_per_id(city_posts(spark, base).select(
+        "id", "city",
+        R.batch_accident("text").alias("batch_accident"),
+        R.live_accident("text").alias("live_accident"),
+        R.live_incident("text").alias("live_incident"),
+        R.clearance("text").alias("clearance"),
+        label_expr(rules, "text").alias("label")))
 
 
 def location_label_matrix(spark: SparkSession, base: str) -> DataFrame:
     """Posts per city, canonical location and label."""
     rules = load_rules(spark, base)
     aliases = load_aliases(spark, base)
-    p = once_per_id(city_posts(spark, base).select("id", "city", "location", "text"))
-    p = p.select("city", canonical_expr(aliases, "city", "location").alias("location"),
-                 label_expr(rules, "text").alias("label"))
+    p = once_per_id(city_posts(spark, base).select(
+        "id", "city", "location", label_expr(rules, "text").alias("label")))
+    p = p.select("city", canonical_expr(aliases, "city", "location").alias("location"), "label")
     return p.groupBy("city", "location", "label").agg(F.count(F.lit(1)).alias("n"))
 
 
@@ -129,9 +132,9 @@ def rule_label_accuracy(spark: SparkSession, base: str) -> DataFrame:
     """Agreement of the phrase rules with human labels, per human label."""
     rules = load_rules(spark, base)
     human = human_labels(spark, base, rules)
-    p = once_per_id(city_posts(spark, base).select("id", "text"))
-    joined = (human.join(p, human["message_id"] == p["id"])
-              .withColumn("rule_label", label_expr(rules, "text")))
+    p = once_per_id(city_posts(spark, base).select(
+        "id", label_expr(rules, "text").alias("rule_label")))
+    joined = human.join(p, human["message_id"] == p["id"])
     return (joined.groupBy("human_label")
             .agg(F.count(F.lit(1)).alias("n"),
                  F.count(F.when(F.col("rule_label") == F.col("human_label"), 1)).alias("agree"))

@@ -63,10 +63,16 @@ def city_posts(spark: SparkSession, base: str) -> DataFrame:
 
 
 def once_per_id(df: DataFrame) -> DataFrame:
-    """Keep one copy of each post id (all copies carry the same content)."""
-    return df.dropDuplicates(["id"])
+    """Keep one copy of each post id.
+
+    Every copy of a post id carries the same content, and callers project
+    only columns derived from that content, so the copies are identical rows:
+    ``distinct`` removes them with a hash aggregate that combines map-side,
+    where keeping the first row per id would need a sort-based aggregate.
+    """
+    return df.distinct()
 
 
 def posts(spark: SparkSession, base: str) -> DataFrame:
     """Every city post once, with all report columns."""
-    return once_per_id(city_posts(spark, base))
+    return once_per_id(city_posts(spark, base).drop("page_id", "position"))
