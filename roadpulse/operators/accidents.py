@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from roadpulse.functions.aliases import AliasRule, canonical_expr
+from roadpulse.operators.sessions import gap_sessions
 
 ACCIDENT_KEY = ["city", "location", "road", "detail"]
 
@@ -39,13 +40,13 @@ def with_canonical_location(accidents: DataFrame, aliases: list[AliasRule]) -> D
             .withColumn("location", canonical_expr(aliases, "city", "raw_location")))
 
 
-def gap_accidents(accident_posts: DataFrame, gap: str = "2 hours") -> DataFrame:
-    """Distinct accidents that also split when posts of a key are more than
-    ``gap`` apart: a session window per key.  Posts without a time are left
-    out."""
+def gap_accidents(accident_posts: DataFrame, gap_seconds: int = 2 * 3600) -> DataFrame:
+    """Distinct accidents that also split when consecutive posts of a key are
+    more than ``gap_seconds`` apart (gap sessions per key, see
+    ``operators.sessions``).  Posts without a time are left out."""
     timed = accident_posts.where(F.col("ts").isNotNull())
-    return (timed
-            .groupBy(*ACCIDENT_KEY, F.session_window("ts", gap).alias("session"))
+    sessions = gap_sessions(timed, ACCIDENT_KEY, "ts", "id", gap_seconds)
+    return (sessions.groupBy(*ACCIDENT_KEY, "session")
             .agg(F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts"),
                  F.count(F.lit(1)).alias("n_posts"))
             .drop("session"))

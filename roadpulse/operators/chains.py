@@ -4,8 +4,9 @@ Two accident posts are linked when they share city and location, share a road
 or detail value, and are at most two hours apart.  Within one (city,
 location, value) group sorted by time, any two linked posts are also joined
 through the consecutive posts between them, so it is enough to cut each group
-into *segments* at gaps longer than two hours: a segment is a clique as far
-as connectivity goes.  Chains are then the connected components of the
+into *segments* at gaps longer than two hours (``operators.sessions``, which
+spreads a hot group over time buckets): a segment is a clique as far as
+connectivity goes.  Chains are then the connected components of the
 post-segment membership graph (each post belongs to at most two segments),
 found by min-label propagation - two small shuffles per round, never a pair
 per post pair.
@@ -13,9 +14,10 @@ per post pair.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from roadpulse.operators.sessions import gap_sessions
 from roadpulse.session import work_root
 
 GAP_SECONDS = 2 * 3_600
@@ -35,12 +37,8 @@ def segments(posts: DataFrame, gap_seconds: int = GAP_SECONDS) -> DataFrame:
         "id", "city", "location", "ts",
         F.explode(F.array_distinct(F.filter(F.array("road", "detail"), lambda v: v.isNotNull())))
         .alias("value"))
-    w = Window.partitionBy("city", "location", "value").orderBy("ts", "id")
-    gap = F.unix_seconds("ts") - F.unix_seconds(F.lag("ts").over(w))
-    starts = member.withColumn("_new", F.when(gap.isNull() | (gap > gap_seconds), 1).otherwise(0))
-    seg = starts.withColumn("_seg_no", F.sum("_new").over(w.rowsBetween(Window.unboundedPreceding, 0)))
-    return seg.select("id", F.xxhash64("city", "location", "value", "_seg_no").alias("seg"),
-                      "city", "location", "value", "_seg_no")
+    seg = gap_sessions(member, ["city", "location", "value"], "ts", "id", gap_seconds, "_seg_no")
+    return seg.select("id", "city", "location", "value", "_seg_no")
 
 
 def connected_labels(members: DataFrame, spark) -> DataFrame:

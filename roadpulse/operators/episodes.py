@@ -22,6 +22,18 @@ EPISODE_KEY = ["city", "location", "road"]
 BUCKET_SECONDS = 3_600
 
 
+def join_on_keys(left: DataFrame, right: DataFrame, keys: list[str]) -> DataFrame:
+    """Inner join on ``keys`` where NULL equals NULL (a NULL key part is a
+    value of the key here); the result keeps the left key columns."""
+    renamed = right.select(*[F.col(c).alias(f"_r_{c}") if c in keys else F.col(c)
+                             for c in right.columns])
+    cond = None
+    for k in keys:
+        c = left[k].eqNullSafe(renamed[f"_r_{k}"])
+        cond = c if cond is None else cond & c
+    return left.join(renamed, cond).drop(*[f"_r_{k}" for k in keys])
+
+
 def running_count_before(df: DataFrame, key: list[str], flag: str, order: list[str],
                          time_col: str, out: str, bucket_seconds: int = BUCKET_SECONDS) -> DataFrame:
     """Add ``out`` = rows of the same ``key`` with ``flag`` true that come
@@ -33,7 +45,7 @@ def running_count_before(df: DataFrame, key: list[str], flag: str, order: list[s
     wb = (Window.partitionBy(*key).orderBy("_bucket")
           .rowsBetween(Window.unboundedPreceding, -1))
     offsets = per_bucket.withColumn("_offset", F.coalesce(F.sum("_in_bucket").over(wb), F.lit(0)))
-    joined = bucketed.join(offsets.select(*key, "_bucket", "_offset"), key + ["_bucket"])
+    joined = join_on_keys(bucketed, offsets.select(*key, "_bucket", "_offset"), key + ["_bucket"])
     wr = (Window.partitionBy(*key, "_bucket").orderBy(*order)
           .rowsBetween(Window.unboundedPreceding, -1))
     running = F.coalesce(F.sum(F.col(flag).cast("long")).over(wr), F.lit(0))

@@ -97,9 +97,9 @@ def distinct_accidents(spark: SparkSession, base: str) -> DataFrame:
         "city", "raw_location", "location", "road", "detail", "first_ts", "n_posts")
 
 
-def distinct_accidents_gap(spark: SparkSession, base: str, gap: str = "2 hours") -> DataFrame:
-    """Distinct accidents that also split a key's posts more than ``gap`` apart."""
-    acc = gap_accidents(batch_accident_posts(spark, base), gap)
+def distinct_accidents_gap(spark: SparkSession, base: str, gap_seconds: int = 2 * 3600) -> DataFrame:
+    """Distinct accidents that also split a key's posts more than ``gap_seconds`` apart."""
+    acc = gap_accidents(batch_accident_posts(spark, base), gap_seconds)
     acc = with_canonical_location(acc, load_aliases(spark, base))
     return acc.select("city", "raw_location", "location", "road", "detail",
                       "first_ts", "last_ts", "n_posts")

@@ -146,3 +146,26 @@ def test_update_chains_match_brute_force(spark, tmp_path_factory, sf001):
                            [("a1", "C1", "America/Chicago")], sf001)
     got = {tuple(r) for r in K.accident_update_chains(spark, folder).collect()}
     assert got == _brute_chains(posts)
+
+
+def test_gap_sessions_match_brute_force(spark):
+    from roadpulse.operators.sessions import gap_sessions
+    rng = random.Random(9)
+    rows = []
+    for i in range(400):
+        key = "hot" if rng.random() < 0.5 else f"k{rng.randrange(5)}"
+        t = T0 + dt.timedelta(minutes=rng.randrange(0, 4000) // 5 * 5)
+        rows.append((key, t, f"{i:05d}"))
+    df = spark.createDataFrame(rows, "key string, ts timestamp, id string")
+    expected = {}
+    for key in {r[0] for r in rows}:
+        seq = sorted((r for r in rows if r[0] == key), key=lambda r: (r[1], r[2]))
+        n, prev = 0, None
+        for _, t, rid in seq:
+            if prev is None or (t - prev).total_seconds() > 7200:
+                n += 1
+            expected[rid] = n
+            prev = t
+    for bucket in (600, 6 * 3600, 10 ** 8):
+        out = gap_sessions(df, ["key"], "ts", "id", 7200, "s", bucket)
+        assert {r["id"]: r["s"] for r in out.collect()} == expected
