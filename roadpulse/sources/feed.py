@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadpulse.functions.timefmt import parse_created_at
-from roadpulse.sources.schemas import FEED_LINE, MESSAGE
+from roadpulse.sources.schemas import CORRUPT, FEED_ENVELOPE, FEED_LINE
 from roadpulse.sources.tables import read_table
 
 BLANK = "blank"
@@ -42,16 +42,23 @@ def feed_stream(spark: SparkSession, folder: str, glob: str = "*.parquet",
 
 
 def parsed(lines: DataFrame) -> DataFrame:
-    """Add ``env`` (a struct whose ``data`` is the parsed message) and the
-    line's ``status``: blank, broken, error, no_id, or NULL for a post."""
-    doc = F.try_parse_json("payload")
-    data = F.try_variant_get(doc, "$.data", MESSAGE.simpleString())
-    out = lines.withColumn("_doc_ok", doc.isNotNull()).withColumn("env", F.struct(data.alias("data")))
+    """Add ``env`` (``env.data``: the line's message) and the line's
+    ``status``: blank, broken, error, no_id, or NULL for a post.
+
+    Lines are read with ``from_json`` and the declared envelope schema.  The
+    rare line it flags is checked again as a generic JSON document: only a
+    line that is not JSON at all is broken; valid JSON is judged by its
+    ``data`` object (a field of an unexpected type is read as NULL).  The parse is produced by a one-row ``explode``, so filters on
+    the status cannot be pushed below it and each line is parsed once.
+    """
+    env = F.from_json("payload", FEED_ENVELOPE, {"columnNameOfCorruptRecord": CORRUPT})
+    out = lines.select("*", F.explode(F.array(env)).alias("env"))
+    rejected = F.col("env").isNull() | F.col(f"env.{CORRUPT}").isNotNull()
     status = (F.when(F.col("payload").isNull() | F.col("payload").rlike(r"^\s*\z"), F.lit(BLANK))
-              .when(~F.col("_doc_ok"), F.lit(BROKEN))
+              .when(rejected & F.try_parse_json("payload").isNull(), F.lit(BROKEN))
               .when(F.col("env.data").isNull(), F.lit(ERROR))
               .when(F.col("env.data.id").isNull(), F.lit(NO_ID)))
-    return out.withColumn("status", status).drop("_doc_ok")
+    return out.withColumn("status", status)
 
 
 def post_columns() -> list[Column]:

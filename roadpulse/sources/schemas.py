@@ -58,6 +58,15 @@ ARCHIVE_PAGE = T.StructType([
     T.StructField("meta", META),
 ])
 
+# Name of the field that receives a line the JSON reader rejects.
+CORRUPT = "_corrupt_record"
+
+# One line of a landed feed file: {"data": Message, "includes": ..., "matching_rules": ...}.
+FEED_ENVELOPE = T.StructType([
+    T.StructField("data", MESSAGE),
+    T.StructField(CORRUPT, T.StringType()),
+])
+
 FEED_LINE = T.StructType([
     T.StructField("file_name", T.StringType()),
     T.StructField("line_no", T.IntegerType()),
