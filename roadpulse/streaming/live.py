@@ -39,6 +39,7 @@ from roadpulse.operators.ranking import competition_rank, top_k, zero_filled
 from roadpulse.session import new_work_dir
 from roadpulse.sources import feed as FD
 from roadpulse.sources.accounts import cities, city_accounts, small_side
+from roadpulse.sources.json_files import stream_json_feed
 from roadpulse.streaming import sinks as S
 
 # Posts can land weeks after they were written; event-time state is kept
@@ -64,6 +65,8 @@ class LiveRun:
     work: str | None = None
     max_files_per_trigger: int | None = None
     trigger: dict = field(default_factory=lambda: {"availableNow": True})
+    # "parquet" for landed feed_lines files, "json" for raw JSON-lines files.
+    source_format: str = "parquet"
 
     def __post_init__(self):
         if self.source is None:
@@ -74,6 +77,8 @@ class LiveRun:
             self.work = new_work_dir(self.spark, "live")
 
     def lines(self) -> DataFrame:
+        if self.source_format == "json":
+            return stream_json_feed(self.spark, self.source, self.max_files_per_trigger)
         return FD.feed_stream(self.spark, self.source, self.glob, self.max_files_per_trigger)
 
     def output(self, name: str) -> str:
@@ -106,6 +111,13 @@ class LiveRun:
         return w.format("parquet").start(self.output(name))
 
 
+def start_console(run: LiveRun, df: DataFrame, name: str, mode: str, rows: int = 20) -> StreamingQuery:
+    """Print every micro-batch of ``df`` untruncated (for watching a stream)."""
+    return (df.writeStream.outputMode(mode).format("console")
+            .option("numRows", rows).option("truncate", False)
+            .option("checkpointLocation", run.checkpoint(name)).trigger(**run.trigger).start())
+
+
 def run_all(queries: list[StreamingQuery]) -> None:
     """Wait until every query has consumed the available input."""
     for q in queries:
