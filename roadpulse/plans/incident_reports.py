@@ -19,7 +19,8 @@ from roadpulse.plans.labels import human_labels
 from roadpulse.sources.accounts import cities, small_side
 from roadpulse.sources.archive import city_posts, once_per_id
 
-# The original rush report keeps a fixed UTC band, 08:00-11:00 exclusive.
+# The fixed-band rush report counts weekday posts whose UTC time of day lies
+# strictly between 08:00 and 11:00.
 FIXED_RUSH_BAND = (8 * HOUR, 11 * HOUR)
 
 
