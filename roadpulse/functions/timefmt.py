@@ -52,10 +52,6 @@ def utc_date(ts: Column | str) -> Column:
     return date_of_epoch(epoch(ts))
 
 
-def seconds_of_day(seconds: Column) -> Column:
-    return F.pmod(seconds, F.lit(DAY))
-
-
 def fixed_local_epoch(ts: Column | str, shift_seconds: int = FIXED_SHIFT_SECONDS) -> Column:
     """Wall-clock epoch seconds after a fixed shift from UTC."""
     return epoch(ts) + F.lit(shift_seconds)

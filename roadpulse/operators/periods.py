@@ -87,10 +87,6 @@ def study_period(name: str) -> Period:
     return next(p for p in STUDY_PERIODS if p.name == name)
 
 
-def period_names() -> list[str]:
-    return [p.name for p in STUDY_PERIODS]
-
-
 def period_array(local_seconds: Column, periods=STUDY_PERIODS) -> Column:
     """Array of the names of the periods that contain each row's time."""
     return F.filter(

@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from roadpulse.functions import rules as R
 from roadpulse.functions.aliases import load_aliases
-from roadpulse.functions.classify import label_expr, load_rules
 from roadpulse.functions.timefmt import fixed_local_epoch
 from roadpulse.operators.accidents import distinct_accidents, with_canonical_location
 from roadpulse.sources.archive import city_posts, once_per_id
@@ -30,12 +29,5 @@ def canonical_accidents(spark: SparkSession, base: str) -> DataFrame:
             .withColumn("local_s", fixed_local_epoch("first_ts")))
 
 
-def labelled_posts(spark: SparkSession, base: str, columns: list[str]) -> DataFrame:
-    """City posts once per id with their phrase-rule ``label``."""
-    rules = load_rules(spark, base)
-    return (once_per_id(city_posts(spark, base).select(*columns, "text"))
-            .withColumn("label", label_expr(rules, "text")))
-
-
 def asc_nulls_first(name: str) -> Column:
     return F.col(name).asc_nulls_first()

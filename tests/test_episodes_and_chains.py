@@ -7,7 +7,6 @@ import datetime as dt
 import random
 
 import pytest
-from pyspark.sql import functions as F
 
 from roadpulse.operators.episodes import running_count_before
 from roadpulse.plans import accident_sketches as K

@@ -8,7 +8,6 @@ import os
 
 from pyspark.sql import functions as F
 
-from roadpulse.plans import feed_reports as FR
 from roadpulse.sources import feed as FD
 from roadpulse.sources.archive import page_elements
 from roadpulse.sources.json_files import read_json_feed, read_json_pages

@@ -4,8 +4,6 @@ The post texts below are made up for the tests."""
 
 from __future__ import annotations
 
-import datetime as dt
-
 import pytest
 from pyspark.sql import functions as F
 

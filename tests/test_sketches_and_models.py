@@ -3,12 +3,10 @@ bounds, exact counts and held-out accuracy."""
 
 from __future__ import annotations
 
-import datetime as dt
 import math
 import os
 import random
 
-import pytest
 from pyspark.sql import functions as F
 
 from roadpulse.plans import accident_sketches as K
@@ -21,7 +19,7 @@ from roadpulse.plans.common import batch_accident_posts
 from roadpulse.plans.models import train_label_model
 from roadpulse.sources.archive import posts
 from roadpulse.streaming import live as L
-from tests.builders import iso, message, write_dataset
+from tests.builders import message, write_dataset
 from tests.conftest import assert_same, dataset, duck
 
 
