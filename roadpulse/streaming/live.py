@@ -11,8 +11,10 @@ post id once (streaming de-duplication), then:
   join state is dropped;
 * business-day counts keep hourly event-time windows under a watermark and
   sum them to local days when read;
-* clearance durations keep each road's post sequence in
-  ``applyInPandasWithState`` and re-emit the road's episodes when it changes.
+* clearance durations keep each road's recent post sequence in
+  ``applyInPandasWithState`` and re-emit the road's open episodes when it
+  changes; episodes older than a 30-day horizon are emitted once as final
+  rows and leave the state.
 
 ``LiveRun`` holds where a run reads from and where it keeps output and
 checkpoints; ``start_*`` functions start one query each, and the job
@@ -304,10 +306,17 @@ def read_parquet_output(run: LiveRun, name: str, schema: str) -> DataFrame:
 
 # ---------------------------------------------------------------- clearance durations
 
+# Posts older than this, relative to the newest post of their road, belong
+# to settled episodes: those are emitted once as final rows and dropped from
+# the road's state, which keeps the state bounded.
+DURATION_HORIZON_SECONDS = 30 * 86_400
+
 DURATION_STATE = T.StructType([
     T.StructField("ts", T.ArrayType(T.LongType())),
     T.StructField("id", T.ArrayType(T.StringType())),
     T.StructField("accident", T.ArrayType(T.BooleanType())),
+    T.StructField("frozen_ts", T.LongType()),
+    T.StructField("frozen_id", T.StringType()),
 ])
 DURATION_OUT = T.StructType([
     T.StructField("city", T.StringType()),
@@ -315,44 +324,64 @@ DURATION_OUT = T.StructType([
     T.StructField("road", T.StringType()),
     T.StructField("opened_s", T.LongType()),
     T.StructField("cleared_s", T.LongType()),
+    T.StructField("final", T.BooleanType()),
 ])
 
 
-def _road_episodes_fn():
+def _road_episodes_fn(horizon_seconds: int = DURATION_HORIZON_SECONDS):
     """The per-road state function, built as a closure so executors receive it
     by value and need only pandas."""
 
+    def episodes_of(ev):
+        clear = ~ev["accident"].astype(bool)
+        ev = ev.assign(episode=clear.astype("int64").cumsum() - clear.astype("int64"))
+        opened = ev[~clear].groupby("episode")["ts"].min()
+        cleared = ev[clear].groupby("episode")["ts"].max()
+        return opened, cleared.reindex(opened.index)
+
     def _road_episodes(key, batches, state):
-        """Merge a road's new posts into its stored sequence and emit all of the
-        road's episodes that hold an accident (self-contained for executors)."""
+        """Merge a road's new posts into its stored sequence; emit the
+        episodes that hold an accident - settled ones once, as final rows,
+        and the rest in full on every change."""
         frames = [b[["ts_s", "id", "is_accident"]].rename(
             columns={"ts_s": "ts", "is_accident": "accident"}) for b in batches]
+        frozen_ts, frozen_id = None, None
         if state.exists:
-            ts, ids, acc = state.get
+            ts, ids, acc, frozen_ts, frozen_id = state.get
             frames.append(pd.DataFrame({"ts": list(ts), "id": list(ids), "accident": list(acc)}))
-        ev = (pd.concat(frames, ignore_index=True).drop_duplicates("id")
-              .sort_values(["ts", "id"], kind="mergesort").reset_index(drop=True))
-        state.update((ev["ts"].astype("int64").tolist(), ev["id"].tolist(),
-                      ev["accident"].astype(bool).tolist()))
-        clear = ~ev["accident"].astype(bool)
-        ev["episode"] = clear.astype("int64").cumsum() - clear.astype("int64")
-        opened = ev[~clear].groupby("episode")["ts"].min()
-        cleared = ev[clear].groupby("episode")["ts"].max()
-        out = pd.DataFrame({"opened_s": opened})
-        out["cleared_s"] = cleared.reindex(out.index)
-        if out.empty:
+        ev = pd.concat(frames, ignore_index=True).drop_duplicates("id")
+        if frozen_ts is not None:
+            late = (ev["ts"] < frozen_ts) | ((ev["ts"] == frozen_ts) & (ev["id"] <= frozen_id))
+            ev = ev[~late]
+        ev = ev.sort_values(["ts", "id"], kind="mergesort").reset_index(drop=True)
+        if ev.empty:
             return
+        parts = []
+        settled = ev[(~ev["accident"].astype(bool)) & (ev["ts"] < ev["ts"].max() - horizon_seconds)]
+        if not settled.empty:
+            cut = settled.index[-1]
+            opened, cleared = episodes_of(ev.iloc[:cut + 1])
+            parts.append((opened, cleared, True))
+            frozen_ts, frozen_id = int(ev.at[cut, "ts"]), str(ev.at[cut, "id"])
+            ev = ev.iloc[cut + 1:].reset_index(drop=True)
+        state.update((ev["ts"].astype("int64").tolist(), ev["id"].tolist(),
+                      ev["accident"].astype(bool).tolist(), frozen_ts, frozen_id))
+        if not ev.empty:
+            opened, cleared = episodes_of(ev)
+            parts.append((opened, cleared, False))
         city, location, road = key
-        yield pd.DataFrame({
-            "city": city, "location": location, "road": road,
-            "opened_s": out["opened_s"].astype("int64").values,
-            "cleared_s": out["cleared_s"].astype("Int64").values,
-        })
+        rows = [pd.DataFrame({"city": city, "location": location, "road": road,
+                              "opened_s": o.astype("int64").values,
+                              "cleared_s": c.astype("Int64").values, "final": final})
+                for o, c, final in parts if len(o)]
+        if rows:
+            yield pd.concat(rows, ignore_index=True)
 
     return _road_episodes
 
 
-def start_clearance_durations(run: LiveRun, name: str = "live_clearance_durations") -> StreamingQuery:
+def start_clearance_durations(run: LiveRun, name: str = "live_clearance_durations",
+                              horizon_seconds: int = DURATION_HORIZON_SECONDS) -> StreamingQuery:
     p = run.posts()
     is_clear = R.clearance("text")
     ev = p.select("city", "location", template_road("text").alias("road"), "id",
@@ -361,15 +390,26 @@ def start_clearance_durations(run: LiveRun, name: str = "live_clearance_duration
     ev = ev.where((F.col("is_accident") | F.col("is_clearance")) & F.col("location").isNotNull()
                   & F.col("road").isNotNull() & F.col("ts_s").isNotNull())
     out = (ev.groupBy("city", "location", "road")
-           .applyInPandasWithState(_road_episodes_fn(), DURATION_OUT, DURATION_STATE, "update",
+           .applyInPandasWithState(_road_episodes_fn(horizon_seconds), DURATION_OUT, DURATION_STATE, "update",
                                    GroupStateTimeout.NoTimeout))
     return run.start(out, name, "update", foreach=S.update_log_writer(run.output(name)))
 
 
 def read_clearance_durations(run: LiveRun, name: str = "live_clearance_durations") -> DataFrame:
-    schema = "city string, location string, road string, opened_s bigint, cleared_s bigint, batch int"
-    rows = S.read_latest_groups(run.spark, run.output(name), ["city", "location", "road"],
-                                ["city", "location", "road", "opened_s", "cleared_s"], schema)
+    """Final rows of every batch, plus the open part of each road's newest emission."""
+    schema = ("city string, location string, road string, opened_s bigint, cleared_s bigint, "
+              "final boolean, batch int")
+    cols = ["city", "location", "road", "opened_s", "cleared_s"]
+    latest = S.read_latest_groups(run.spark, run.output(name), ["city", "location", "road"],
+                                  cols + ["final"], schema)
+    try:
+        settled = (run.spark.read.schema(schema).parquet(run.output(name))
+                   .where(F.col("final")).select(*cols).distinct())
+    except Exception as exc:
+        if "PATH_NOT_FOUND" not in str(exc):
+            raise
+        settled = run.spark.createDataFrame([], schema).select(*cols)
+    rows = latest.where(~F.col("final")).select(*cols).unionByName(settled)
     return rows.select("city", "location", "road",
                        F.timestamp_seconds("opened_s").alias("opened"),
                        F.timestamp_seconds("cleared_s").alias("cleared"),

@@ -76,3 +76,45 @@ def test_restart_equals_one_run(spark, sf001, landed, tmp_path, name):
     L.run_all(start(again))
     assert spark_rows(read(again)) == expected
     assert len(expected) > 0
+
+
+def test_settled_episodes_leave_state_without_changing_durations(spark, tmp_path, sf001):
+    """Posts made up for the test land in time order over several files; a
+    one-hour horizon settles most episodes early, yet the durations equal a
+    run that keeps everything."""
+    import datetime as dt
+    import json
+    import pandas as pd
+    import pyarrow as pa
+
+    t0 = dt.datetime(2020, 11, 9, 6, 0, 0)
+    author = spark.read.parquet(f"{sf001}/accounts.parquet").where("city_code IS NOT NULL").first()["author_id"]
+    posts = []
+    for i in range(120):
+        t = t0 + dt.timedelta(minutes=17 * i)
+        head = "Accident cleared" if i % 3 == 2 else "Accident"
+        road = f"Rt-{i % 4} NB"
+        posts.append({"data": {"id": str(10 ** 15 + i), "author_id": author,
+                               "created_at": t.strftime("%Y-%m-%dT%H:%M:%S.000Z"),
+                               "text": f"{head} in #Elm on {road} at Exit 9 #traffic",
+                               "entities": {"hashtags": [{"start": 0, "end": 3, "tag": "Elm"}]}}})
+    src = tmp_path / "src"
+    src.mkdir()
+    schema = pq.read_schema(os.path.join(sf001, "feed_lines.parquet"))
+    for f in range(6):
+        chunk = posts[f * 20:(f + 1) * 20]
+        landed = pd.Timestamp(t0 + dt.timedelta(hours=6 * (f + 1)), tz="UTC")
+        df = pd.DataFrame({"file_name": f"f{f}", "line_no": range(1, len(chunk) + 1),
+                           "landed_at": landed, "msg_key": author,
+                           "payload": [json.dumps(p) for p in chunk]})
+        path = str(src / f"feed-{f:03d}.parquet")
+        pq.write_table(pa.Table.from_pandas(df, schema=schema, preserve_index=False), path)
+        os.utime(path, (1_600_000_000 + f, 1_600_000_000 + f))
+    results = []
+    for horizon in (3600, L.DURATION_HORIZON_SECONDS):
+        run = L.LiveRun(spark, sf001, source=str(src), work=str(tmp_path / f"w{horizon}"),
+                        max_files_per_trigger=1)
+        L.run_all([L.start_clearance_durations(run, horizon_seconds=horizon)])
+        results.append(spark_rows(L.read_clearance_durations(run)))
+    assert results[0] == results[1]
+    assert len(results[0]) > 20
