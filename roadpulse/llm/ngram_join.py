@@ -15,8 +15,9 @@ Large groups of copies do not multiply into pairs:
 
 * equal sets count as one document from the start;
 * where many documents share an n-gram, each is first paired with its
-  neighbour and with the group's smallest; only documents that are not yet in
-  one component are then compared with the rest of the group.
+  neighbour and with the group's centre (the document with the fewest rarer
+  n-grams, so the fewest edits); after that, only documents of different
+  components are compared, with ever more of the others, until none is left.
 
 N-gram frequencies are counted in a table of fixed size, so its broadcast does
 not grow with the data.  The order may therefore be off for some n-grams,
@@ -44,6 +45,7 @@ PERCENT = 80           # intersection of the union, for a link
 FREQUENCY_BITS = 20    # size of the table of n-gram counts
 SMALL_GROUP = 8        # documents sharing an n-gram that are compared at once
 FLUSH = 1 << 20        # candidate pairs held before they are passed on
+PARTNERS, WIDER = 2, 16  # others a document meets in a large group, and their growth per round
 
 
 def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.Array, list[np.ndarray]]]:
@@ -91,10 +93,10 @@ def _prefixes(rarity) -> Callable:
 
 
 def _may_link(size_a, place_a, size_b, place_b):
-    """Length and positional filters for size_a <= size_b and the places of a shared n-gram."""
+    """Length and positional filters, from set sizes and the places of a shared n-gram."""
     needed = -(-PERCENT * (size_a + size_b) // (100 + PERCENT))
     reachable = np.minimum(size_a - place_a, size_b - place_b)
-    return (100 * size_a >= PERCENT * size_b) & (reachable >= needed)
+    return (100 * np.minimum(size_a, size_b) >= PERCENT * np.maximum(size_a, size_b)) & (reachable >= needed)
 
 
 class _Pairs:
@@ -135,7 +137,7 @@ def _groups(batches: Iterator[pa.RecordBatch]) -> Iterator[list[np.ndarray]]:
 
 
 def _near_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Pairs within small groups; in large ones, pairs of neighbours and with the first.
+    """Pairs within small groups; in large ones, pairs of neighbours and with the centre.
 
     The members of large groups follow as they are, for ``_far_pairs``.
     """
@@ -149,7 +151,8 @@ def _near_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             a = a[_may_link(size[a], place[a], size[a + step], place[a + step])]
             pairs.add(ids[a], ids[a + step])
         b = np.flatnonzero(~small)
-        a = np.repeat(starts, members)[b]
+        centres = np.lexsort((ids, place, gram))[starts]
+        a = np.repeat(centres, members)[b]
         ok = _may_link(size[a], place[a], size[b], place[b])
         pairs.add(ids[a[ok]], ids[b[ok]])
         yield pa.record_batch([pa.array(c[b]) for c in (gram, size, place, ids)] + [pa.nulls(len(b), pa.int64())],
@@ -164,25 +167,32 @@ def _with_group(pairs: np.ndarray) -> pa.RecordBatch:
     return pa.record_batch([none, none, none, *_pair_batch(pairs).columns], ["gram", "size", "place", "a", "b"])
 
 
-def _far_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Pairs of a group whose documents are not yet in one component."""
-    pairs = _Pairs()
-    for gram, size, place, ids, component in _groups(batches):
-        ends = np.append(np.flatnonzero(gram[1:] != gram[:-1]) + 1, len(gram))
-        for start, end in zip(np.concatenate(([0], ends[:-1])), ends):
-            own = component[start:end]
-            values, counts = np.unique(own, return_counts=True)
-            if len(values) == 1:
-                continue
-            s, p, i = size[start:end], place[start:end], ids[start:end]
-            for one in np.flatnonzero(own != values[np.argmax(counts)]):
-                shorter = s <= s[one]
-                ok = np.where(shorter, _may_link(s, p, s[one], p[one]), _may_link(s[one], p[one], s, p))
-                other = np.flatnonzero(ok & (own != own[one]))
-                pairs.add(np.full(len(other), i[one]), i[other])
-                if pairs.size > FLUSH // 2:
-                    yield _pair_batch(pairs.take())
-    yield _pair_batch(pairs.take())
+def _far_pairs(partners: int) -> Callable:
+    """Pairs of a group whose documents are not yet in one component.
+
+    A document outside the group's main component meets the ``partners`` most
+    central documents of other components.  A row without ids tells that there
+    are more.
+    """
+    def make(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        pairs, more = _Pairs(), False
+        for gram, size, place, ids, component in _groups(batches):
+            ends = np.append(np.flatnonzero(gram[1:] != gram[:-1]) + 1, len(gram))
+            for start, end in zip(np.concatenate(([0], ends[:-1])), ends):
+                own = component[start:end]
+                values, counts = np.unique(own, return_counts=True)
+                s, p, i = size[start:end], place[start:end], ids[start:end]
+                for one in np.flatnonzero(own != values[np.argmax(counts)]):
+                    other = np.flatnonzero(_may_link(s, p, s[one], p[one]) & (own != own[one]))
+                    if len(other) > partners:
+                        other, more = other[np.lexsort((i[other], p[other]))[:partners]], True
+                    pairs.add(np.full(len(other), i[one]), i[other])
+                    if pairs.size > FLUSH // 2:
+                        yield _pair_batch(pairs.take())
+        yield _pair_batch(pairs.take())
+        if more:
+            yield pa.record_batch([pa.nulls(1, pa.int64())] * 2, ["a", "b"])
+    return make
 
 
 def _pair_batch(pairs: np.ndarray) -> pa.RecordBatch:
@@ -231,10 +241,11 @@ def find_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str
         _signatures, "id bigint, size bigint, high bigint, low bigint, slot bigint, count bigint"), "n-gram-signatures")
     documents = read.filter("slot is null").select("id", "size", "high", "low")
 
-    slots = read.filter("slot is not null").groupBy("slot").agg(F.sum("count").alias("count")).toPandas()
-    counts = np.zeros(1 << FREQUENCY_BITS)
-    counts[slots["slot"]] = slots["count"]
-    rarity = spark.sparkContext.broadcast((4 * np.log2(1 + counts)).astype(np.uint8).tobytes())
+    slots = (read.filter("slot is not null").groupBy("slot").agg(F.sum("count").alias("count"))
+             .select("slot", (4 * F.log2(1 + F.col("count"))).cast("tinyint").alias("rarity")).toArrow())
+    classes = np.zeros(1 << FREQUENCY_BITS, np.uint8)
+    classes[np.asarray(slots["slot"])] = np.asarray(slots["rarity"])
+    rarity = spark.sparkContext.broadcast(classes.tobytes())
 
     same = staged(documents.filter("size > 0 and id is not null").groupBy("size", "high", "low")
                   .agg(F.min("id").alias("first")), "equal-sets")
@@ -245,20 +256,29 @@ def find_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str
 
     met = staged(entries.repartition("gram").sortWithinPartitions("gram", "size", "id")
                  .mapInArrow(_near_pairs, "gram bigint, size bigint, place bigint, a bigint, b bigint"), "n-gram-groups")
-    pairs = met.filter("b is not null").select("a", "b").distinct()
+    pairs = staged(met.filter("b is not null").select("a", "b").distinct(), "near-pairs")
     crowded = met.filter("b is null").select("gram", "size", "place", F.col("a").alias("id"))
     wanted = met.select(F.explode(F.array("a", "b")).alias("id")).filter("id is not null").distinct()
     texts = staged(rows.join(wanted, "id", "left_semi"), "candidate-texts")
 
-    near = _verify(pairs, texts)
-    joined = connected_components(near)
-    placed = crowded.join(joined.withColumnRenamed("node", "id"), "id", "left").select(
-        "gram", "size", "place", "id", F.coalesce("component", "id").alias("component"))
-    apart = (placed.repartition("gram").sortWithinPartitions("gram", "size", "id")
-             .mapInArrow(_far_pairs, "a bigint, b bigint").distinct().join(pairs, ["a", "b"], "left_anti"))
-    far = _verify(apart, texts)
-    if not far.isEmpty():
-        joined = connected_components(near.unionByName(far))
+    links, partners = _verify(pairs, texts), PARTNERS
+    while True:
+        joined = connected_components(links)
+        placed = crowded.join(joined.withColumnRenamed("node", "id"), "id", "left").select(
+            "gram", "size", "place", "id", F.coalesce("component", "id").alias("component"))
+        apart = staged(placed.repartition("gram").sortWithinPartitions("gram", "size", "id")
+                       .mapInArrow(_far_pairs(partners), "a bigint, b bigint").distinct()
+                       .join(pairs, ["a", "b"], "left_anti"), "far-pairs")
+        fresh = apart.filter("a is not null")
+        complete = apart.filter("a is null").isEmpty()
+        if not fresh.isEmpty():
+            found = _verify(fresh, texts)
+            links, pairs = links.unionByName(found), pairs.unionByName(fresh)
+            if complete and not found.isEmpty():
+                joined = connected_components(links)
+        if complete:
+            break
+        partners *= WIDER
 
     named = same.join(joined, F.col("first") == F.col("node"), "left").select(
         "size", "high", "low", F.coalesce("component", "first").alias("component"))
