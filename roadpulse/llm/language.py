@@ -86,9 +86,9 @@ def learn_languages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     tables, scores = {}, {}
     for kind in range(LONGEST + 1):
         found = (counts.filter(F.col("kind") == kind).orderBy(F.desc("total"), "entry")
-                 .limit(MAX_RUNS if kind else MAX_WORDS).toPandas().sort_values("entry"))
-        seen = found[[str(i) for i in range(len(languages))]].to_numpy(float) + SMOOTHING
-        tables[kind] = found["entry"].to_numpy(np.int64)
+                 .limit(MAX_RUNS if kind else MAX_WORDS).toArrow().sort_by("entry"))
+        seen = np.stack([found[str(i)].to_numpy().astype(float) for i in range(len(languages))], axis=1) + SMOOTHING
+        tables[kind] = found["entry"].to_numpy()
         scores[kind] = np.log(seen / seen.sum(axis=0)).astype(np.float32) if len(seen) else np.zeros((0, len(languages)), np.float32)
     return LanguageModel(languages, tables, scores)
 

@@ -134,22 +134,21 @@ def learn_toxicity(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", t
     """Both models and the curve from labelled documents outside the held-out bucket."""
     known = labels.filter(F.col("toxic").isin(0, 1)).select(F.col(id_col).alias("id"), F.col("toxic").cast("int").alias("toxic"))
     bucket = training_bucket("id")
-    rows = (docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
-            .join(known.filter(bucket != HELD_OUT_BUCKET), "id"))
-    counted = (rows.filter(bucket != FIT_BUCKET).select("text", "toxic")
+    rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
+    counting = known.filter(~bucket.isin(HELD_OUT_BUCKET, FIT_BUCKET))
+    counted = (rows.join(counting.hint("merge"), "id").select("text", "toxic")
                .mapInArrow(_gram_counts, "gram bigint, toxic bigint, ordinary bigint")
                .groupBy("gram").agg(F.sum("toxic").alias("toxic"), F.sum("ordinary").alias("ordinary"))
-               .orderBy(F.desc(F.col("toxic") + F.col("ordinary")), "gram").limit(MAX_GRAMS).toPandas()
-               .sort_values("gram"))
-    counts = [counted[c].to_numpy(float) for c in ("toxic", "ordinary")]
+               .orderBy(F.desc(F.col("toxic") + F.col("ordinary")), "gram").limit(MAX_GRAMS).toArrow().sort_by("gram"))
+    counts = [counted[c].to_numpy().astype(float) for c in ("toxic", "ordinary")]
     if not all(c.sum() for c in counts):
         return None
-    grams = counted["gram"].to_numpy(np.int64)
+    grams = counted["gram"].to_numpy()
     model = ToxicityModel(grams, *_evidence(grams, counts), np.zeros(0), np.zeros(0))
     fitting = known.filter(bucket == FIT_BUCKET)
     share = min(1.0, MAX_FIT_ROWS / max(1, fitting.count()))
     chosen = F.pmod(F.xxhash64("id"), F.lit(1 << 20)) < int(share * (1 << 20))
-    sample = _described(rows.filter(bucket == FIT_BUCKET).filter(chosen).select("toxic", "text"), model, "toxic int").toPandas()
+    sample = _described(rows.join(F.broadcast(fitting.filter(chosen)), "id").select("toxic", "text"), model, "toxic int").toPandas()
     if sample["toxic"].nunique() < 2:
         return None
     curve, scale = _fit_curve(np.stack(sample["description"]), sample["toxic"].to_numpy(float))
@@ -170,23 +169,43 @@ def _described(rows: DataFrame, model: ToxicityModel, first: str) -> DataFrame:
     return rows.mapInArrow(describe, f"{first}, description array<double>")
 
 
+def _score(model: ToxicityModel, rows: np.ndarray) -> np.ndarray:
+    total = model.curve[0] + (rows - model.scale[0]) / model.scale[1] @ model.curve[1:]
+    return 1 / (1 + np.exp(-np.clip(total, -500, 500)))
+
+
 def score_toxicity(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``id`` and ``score`` (0 to 1) of every document."""
     rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     model = learn_toxicity(docs, labels, id_col, text_col)
     if model is None:
         return rows.select("id", F.lit(0.0).alias("score"))
-    described = _described(rows, model, f"id {docs.schema[id_col].dataType.simpleString()}")
-    total = F.lit(float(model.curve[0]))
-    for i, (weight, mean, deviation) in enumerate(zip(model.curve[1:], *model.scale)):
-        total = total + (F.get("description", F.lit(i)) - float(mean)) / float(deviation) * float(weight)
-    return described.select("id", (1 / (1 + F.exp(-total))).alias("score"))
+    shared = docs.sparkSession.sparkContext.broadcast(model)
+
+    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row, texts in text_blocks(batch.column(1)):
+                found = _score(shared.value, _descriptions(shared.value, texts))
+                yield pa.record_batch([batch.column(0).slice(row, len(texts)), pa.array(found)], ["id", "score"])
+
+    return rows.mapInArrow(score, f"id {docs.schema[id_col].dataType.simpleString()}, score double")
 
 
 def drop_toxic(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``docs`` without documents that score 0.5 or more."""
-    toxic = score_toxicity(docs, labels, id_col, text_col).filter("score >= 0.5").select(F.col("id").alias(id_col)).distinct()
-    return docs.join(toxic, id_col, "left_anti").select(*docs.columns)
+    """``docs`` without documents that score 0.5 or more; no document moves between tasks."""
+    model = learn_toxicity(docs, labels, id_col, text_col)
+    if model is None:
+        return docs
+    shared = docs.sparkSession.sparkContext.broadcast(model)
+    place = docs.columns.index(text_col)
+
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row, texts in text_blocks(batch.column(place)):
+                found = _score(shared.value, _descriptions(shared.value, texts))
+                yield batch.slice(row, len(texts)).filter(pa.array(found < 0.5))
+
+    return docs.mapInArrow(keep, docs.schema)
 
 
 def toxicity_report(docs: DataFrame, labels: DataFrame) -> DataFrame:
