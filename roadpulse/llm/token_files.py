@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
 from roadpulse.llm.piece_tokens import PieceTokens
 from roadpulse.llm.word_codes import text_blocks, text_pieces
@@ -37,7 +38,10 @@ FILE_OPTIONS = {
 #: Marks that may compose with the letter before them, and the start of a
 #: special token: texts with them are encoded in one go.
 UNDIVIDED = re.compile(rb"\xcc[\x80-\xbf]|\xcd[\x80-\xaf]|<\|")
-SINGLE = re.compile(rb"[A-Za-z]+")
+#: A word of Latin letters and the ASCII marks after it: two units that the
+#: tokenizer's own steps would leave as they are but for lower-casing.
+LETTERS = "A-Za-z\u00c0-\u00d6\u00d8-\u00f6\u00f8-\u00ff"
+PLAIN = re.compile(rf"([{LETTERS}]+)([!-&(-/:;=-@\[-`{{-~]*)")
 
 _encoders: dict[int, PieceTokens] = {}
 
@@ -47,13 +51,23 @@ def _encoder(definition: str) -> PieceTokens:
     key = zlib.crc32(definition.encode())
     if key not in _encoders:
         tokenizer = Tokenizer.from_str(definition)
-        model = tokenizer.model
+        model, bytewise = tokenizer.model, ByteLevel(add_prefix_space=False, use_regex=False)
+        letters = {c: bytewise.pre_tokenize_str(chr(c))[0][0] for c in range(0xDF, 0x100)}
+        marks: dict[str, list[int]] = {"": []}
 
         def encode(pieces: list[bytes]) -> list[list[int]]:
-            found = [[t.id for t in model.tokenize(p.decode().lower())] if SINGLE.fullmatch(p) else None for p in pieces]
-            rest = [i for i, f in enumerate(found) if f is None]
-            texts = [pieces[i].decode() for i in rest]
-            for i, e in zip(rest, tokenizer.encode_batch(texts, add_special_tokens=False)):
+            texts = [p.decode() for p in pieces]
+            found: list[list[int]] = [[]] * len(texts)
+            rest = []
+            for i, text in enumerate(texts):
+                if plain := PLAIN.fullmatch(text):
+                    word, after = plain.groups()
+                    if after not in marks:
+                        marks[after] = [t.id for t in model.tokenize(after)]
+                    found[i] = [t.id for t in model.tokenize(word.lower().translate(letters))] + marks[after]
+                else:
+                    rest.append(i)
+            for i, e in zip(rest, tokenizer.encode_batch([texts[i] for i in rest], add_special_tokens=False)):
                 found[i] = e.ids
             return found
 
