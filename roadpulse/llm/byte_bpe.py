@@ -36,8 +36,8 @@ SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)
 UNDIVIDED = re.compile(rb"\xc2[\x85\xa0]|\xe1\x9a\x80|\xe2\x80[\x80-\x8a\xa8\xa9\xaf]|\xe2\x81\x9f|\xe3\x80\x80")
 
 BATCH_BYTES = 8 << 20
-WORDS_PER_QUERY = 200_000
-MEMORY = "400MB"
+WORDS_PER_QUERY = 100_000
+MEMORY = "300MB"
 
 MERGE_WORDS = """
 WITH RECURSIVE parts AS (
@@ -119,15 +119,15 @@ class _Coder(PieceTokens):
 
     def _clear(self) -> None:
         super()._clear()
-        self.words: dict[bytes, list[int]] = {}
+        self.words: dict[bytes, bytes] = {}  # ids as packed integers
         self.written: list[bytes] = []
         self.decoded: list[bytes] = []
 
     def _encode(self, pieces: list[bytes]) -> list[list[int]]:
         split = [[w.encode() for w in self.split.findall(p.decode())] for p in pieces]
         new = list({w for words in split for w in words if w not in self.words})
-        self.words.update(zip(new, self.bpe.encode_words(new)))
-        found = [[t for w in words for t in self.words[w]] for words in split]
+        self.words.update(zip(new, (np.array(ids, np.int32).tobytes() for ids in self.bpe.encode_words(new))))
+        found = [np.frombuffer(b"".join(map(self.words.__getitem__, words)), np.int32).tolist() for words in split]
         self.written += [" ".join(map(str, ids)).encode() for ids in found]
         self.decoded += self.bpe.decode(found)
         return found
