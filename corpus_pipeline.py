@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadpulse.llm.byte_bpe import byte_bpe_report
-from roadpulse.llm.decontamination import find_benchmark_text, is_contaminated
+from roadpulse.llm.decontamination import drop_contaminated
 from roadpulse.llm.ngram_join import keep_one_per_component
 from roadpulse.llm.personal_data import redact
 from roadpulse.llm.queries import tokenizer_path
@@ -31,9 +31,7 @@ def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 def remove_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that are not largely benchmark text."""
-    found = find_benchmark_text(docs, read_table(spark, sf_dir, "benchmark", "item_id", "text"))
-    rejected = found.filter(is_contaminated()).select(F.col("id").alias("doc_id")).distinct()
-    return docs.join(rejected, "doc_id", "left_anti").select(*docs.columns)
+    return drop_contaminated(docs, read_table(spark, sf_dir, "benchmark", "item_id", "text"))
 
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -111,6 +111,29 @@ def _parts(benchmark: DataFrame, item_col: str, text_col: str) -> Iterator[tuple
     yield ids, texts
 
 
+def _search(parts: list, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, list[set[str]]]:
+    """Words, words inside occurrences and items found, per text."""
+    codes, bounds = word_codes(texts, PUNCTUATION)
+    change = np.zeros(len(codes) + 1, np.int64)
+    found: list[set[str]] = [set() for _ in range(len(texts))]
+    for part in parts:
+        names, searches = part.value
+        for one in searches:
+            ends, windows = one.find(codes, bounds)
+            np.add.at(change, ends - one.length + 1, 1)
+            np.add.at(change, ends + 1, -1)
+            owner = np.searchsorted(bounds, ends, "right") - 1
+            for doc, window in set(zip(owner.tolist(), windows.tolist())):
+                found[doc].update(names[i] for i in one.items[window] if names[i] is not None)
+    hits = np.concatenate(([0], np.cumsum(np.cumsum(change)[:-1] > 0)))
+    return np.diff(bounds), hits[bounds[1:]] - hits[bounds[:-1]], found
+
+
+def _broadcast_parts(docs: DataFrame, benchmark: DataFrame, item_col: str, text_col: str) -> list:
+    context = docs.sparkSession.sparkContext
+    return [context.broadcast((ids, build_searches(texts))) for ids, texts in _parts(benchmark, item_col, text_col)]
+
+
 def find_benchmark_text(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                         item_col: str = "item_id") -> DataFrame:
     """Per document: ``id``, ``n_words``, ``n_hit`` (words inside an occurrence) and found ``items``.
@@ -119,42 +142,42 @@ def find_benchmark_text(docs: DataFrame, benchmark: DataFrame, id_col: str = "do
     text is searched for each part in turn.  Items without an id count as hits
     but are not listed; equal ids are listed once, in string order.
     """
-    context = docs.sparkSession.sparkContext
-    parts = [context.broadcast((ids, build_searches(texts))) for ids, texts in _parts(benchmark, item_col, text_col)]
-    id_type = docs.schema[id_col].dataType
-    rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
+    parts = _broadcast_parts(docs, benchmark, item_col, text_col)
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row, texts in text_blocks(batch.column(1)):
-                codes, bounds = word_codes(texts, PUNCTUATION)
-                change = np.zeros(len(codes) + 1, np.int64)
-                found: list[set[str]] = [set() for _ in range(len(texts))]
-                for part in parts:
-                    names, searches = part.value
-                    for one in searches:
-                        ends, windows = one.find(codes, bounds)
-                        np.add.at(change, ends - one.length + 1, 1)
-                        np.add.at(change, ends + 1, -1)
-                        owner = np.searchsorted(bounds, ends, "right") - 1
-                        for doc, window in set(zip(owner.tolist(), windows.tolist())):
-                            found[doc].update(names[i] for i in one.items[window] if names[i] is not None)
-                hits = np.concatenate(([0], np.cumsum(np.cumsum(change)[:-1] > 0)))
-                yield pa.record_batch([
-                    batch.column(0).slice(row, len(texts)), pa.array(np.diff(bounds), pa.int64()),
-                    pa.array(hits[bounds[1:]] - hits[bounds[:-1]], pa.int64()),
-                    pa.array([sorted(f) for f in found], pa.list_(pa.string()))], ["id", "n_words", "n_hit", "items"])
-
-    return rows.mapInArrow(search, f"id {id_type.simpleString()}, n_words bigint, n_hit bigint, items array<string>")
-
-
-def is_contaminated(n_words: str = "n_words", n_hit: str = "n_hit"):
-    """At least one word in twenty stands inside a benchmark passage."""
-    return (F.col(n_hit) > 0) & (20 * F.col(n_hit) >= F.col(n_words))
+                words, hits, found = _search(parts, texts)
+                yield pa.record_batch([batch.column(0).slice(row, len(texts)), pa.array(words), pa.array(hits),
+                                       pa.array([sorted(f) for f in found], pa.list_(pa.string()))],
+                                      ["id", "n_words", "n_hit", "items"])
+
+    rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
+    id_type = docs.schema[id_col].dataType.simpleString()
+    return rows.mapInArrow(search, f"id {id_type}, n_words bigint, n_hit bigint, items array<string>")
+
+
+def drop_contaminated(docs: DataFrame, benchmark: DataFrame, text_col: str = "text", item_col: str = "item_id") -> DataFrame:
+    """``docs`` without contaminated documents; no document moves between tasks."""
+    parts = _broadcast_parts(docs, benchmark, item_col, text_col)
+    place = docs.columns.index(text_col)
+
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row, texts in text_blocks(batch.column(place)):
+                words, hits, _ = _search(parts, texts)
+                yield batch.slice(row, len(texts)).filter(pa.array(~is_contaminated(words, hits)))
+
+    return docs.mapInArrow(keep, docs.schema)
+
+
+def is_contaminated(n_words, n_hit):
+    """At least one word in twenty stands inside a benchmark passage (for columns or arrays)."""
+    return (n_hit > 0) & (20 * n_hit >= n_words)
 
 
 def decontamination_report(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """Hits, a digest of the items found and the verdict, per document."""
     return find_benchmark_text(docs, benchmark).select(
         F.col("id").alias("doc_id"), "n_words", "n_hit", F.size("items").cast("long").alias("n_items"),
-        F.sha2(F.array_join("items", ","), 256).alias("items_sha256"), is_contaminated().alias("contaminated"))
+        F.sha2(F.array_join("items", ","), 256).alias("items_sha256"), is_contaminated(F.col("n_words"), F.col("n_hit")).alias("contaminated"))

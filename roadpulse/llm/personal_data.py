@@ -16,10 +16,12 @@ A null text has no spans.  Everything runs on built-in functions.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from roadpulse.llm.spans import MATCH, SPAN, as_spans, joined, masked, matches, ordered
+from roadpulse.llm.spans import MATCH, SPAN, as_spans, element, joined, masked, matches, ordered
 from roadpulse.llm.tables import staged
 
 KINDS = ["email", "ip", "card", "phone"]
@@ -62,8 +64,12 @@ def _valid(kind: str, value: Column) -> Column:
     return F.lit(True)
 
 
+def _test(kind: str, valid: bool = True) -> Callable[[Column], Column]:
+    return lambda m: _valid(kind, m["value"]) == valid
+
+
 def _checked(kind: str, valid: bool) -> Column:
-    return F.filter(kind, lambda m: _valid(kind, m["value"]) == valid)
+    return F.filter(kind, _test(kind, valid))
 
 
 def _found(text: Column, kind: str) -> Column:
@@ -129,27 +135,35 @@ def learned_values(nodes: DataFrame) -> DataFrame:
     return beliefs.filter(F.col("learned") >= CONFIDENCE).select("kind", "value")
 
 
+def _learned_spans(found: DataFrame) -> DataFrame:
+    """``id`` and ``learned`` spans of documents that have some."""
+    nodes = found.select("id", F.explode("nodes").alias("n")).select("id", "n.*")
+    return staged(nodes.filter(~F.col("seed")).join(learned_values(nodes), ["kind", "value"]).groupBy("id")
+                  .agg(F.collect_set(F.struct("kind", "start", "end")).cast(SPAN).alias("learned")), "learned-identifiers")
+
+
 def find_personal_data(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``id``, checked ``spans`` and ``learned`` spans of every document.
 
     Repeated ids are kept as separate rows and share their learned spans.
     """
     found = staged(located(docs, id_col, text_col), "personal-data")
-    nodes = found.select("id", F.explode("nodes").alias("n")).select("id", "n.*")
-    learned = (nodes.filter(~F.col("seed")).join(learned_values(nodes), ["kind", "value"])
-               .groupBy("id").agg(F.collect_set(F.struct("kind", "start", "end")).cast(SPAN).alias("learned")))
-    return (found.select("id", "spans").join(learned, "id", "left")
+    return (found.select("id", "spans").join(_learned_spans(found), "id", "left")
             .withColumn("learned", F.coalesce("learned", F.expr(f"cast(array() as {SPAN})"))))
 
 
 def redact(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``docs`` with every identifier in the text replaced by its kind, like ``<EMAIL>``."""
-    found = find_personal_data(docs, id_col, text_col)
-    spans = (found.filter((F.size("spans") > 0) | (F.size("learned") > 0))
-             .groupBy("id").agg(F.first(F.concat("spans", "learned")).alias("spans")))
-    left, right = docs.alias("docs"), spans.alias("found")
+    """``docs`` with every identifier in the text replaced by its kind, like ``<EMAIL>``.
+
+    The checked patterns are matched again where the text is, so that only
+    the few learned spans have to find their documents.
+    """
+    learned = _learned_spans(staged(located(docs, id_col, text_col).filter(F.size("nodes") > 0), "personal-data"))
+    left, right = docs.alias("docs"), learned.alias("found")
     text = F.col(f"docs.{text_col}")
-    clean = F.when(F.col("found.spans").isNull(), text).otherwise(masked(text, F.col("found.spans")))
+    checked = [as_spans(F.filter(_found(text, k), _test(k)), k) for k in KINDS]
+    spans = F.concat(*checked, F.coalesce("found.learned", F.expr(f"cast(array() as {SPAN})"))).cast(SPAN)
+    clean = F.when(text.isNotNull(), element(spans, lambda s: masked(text, s)))
     return left.join(right, F.col(f"docs.{id_col}") == F.col("found.id"), "left").select(
         *[clean.alias(c) if c == text_col else F.col(f"docs.`{c}`") for c in docs.columns])
 

@@ -21,13 +21,13 @@ base rules is kept.
 from __future__ import annotations
 
 import math
-from collections.abc import Callable
 from functools import reduce
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from roadpulse.llm.spans import element
 from roadpulse.llm.tables import staged
 
 SPACES = r"[\x20\x09-\x0D]"
@@ -51,11 +51,6 @@ class Condition(NamedTuple):
 Rule = list[Condition]
 
 
-def _bound(value: Column, body: Callable[[Column], Column]) -> Column:
-    """``body(value)`` with ``value`` computed once, however often ``body`` uses it."""
-    return F.element_at(F.transform(F.array(value), body), 1)
-
-
 def _repeated_words(words: Column) -> Column:
     """Words inside a run of ``WINDOW`` words that occurs twice or more."""
     def runs(w: Column) -> Column:
@@ -64,7 +59,7 @@ def _repeated_words(words: Column) -> Column:
     def covered(hashes: Column) -> Column:
         placed = F.sort_array(F.transform(hashes, lambda h, i: F.struct(h.alias("hash"), i.alias("at"))))
         again = lambda s: F.filter(s, lambda x, i: (x["hash"] == F.get(s, i - 1)["hash"]) | (x["hash"] == F.get(s, i + 1)["hash"]))
-        starts = F.sort_array(F.transform(_bound(placed, again), lambda x: x["at"]))
+        starts = F.sort_array(F.transform(element(placed, again), lambda x: x["at"]))
         return F.aggregate(
             starts, F.struct(F.lit(0).alias("end"), F.lit(0).alias("total")),
             lambda acc, at: F.struct((at + WINDOW).alias("end"),
@@ -74,7 +69,7 @@ def _repeated_words(words: Column) -> Column:
     def count(hashes: Column) -> Column:
         return F.when(F.size(F.array_distinct(hashes)) < F.size(hashes), covered(hashes)).otherwise(0)
 
-    return F.when(F.size(words) > WINDOW, _bound(runs(words), count)).otherwise(0)
+    return F.when(F.size(words) > WINDOW, element(runs(words), count)).otherwise(0)
 
 
 def text_statistics(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -86,10 +81,10 @@ def text_statistics(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
         F.col(id_col).alias("id"), F.filter(F.split(text, SPACES + "+"), lambda w: w != "").alias("words"),
         left(SPACES + "+").alias("word_chars"), left(r"[^#*$%&|<>]+").alias("n_symbols"),
         left(r"[^\p{Lu}]+").alias("n_upper"),
-        _bound(filled, lambda lines: F.size(lines) - F.size(F.array_distinct(lines))).cast("long").alias("n_dup_lines"),
+        element(filled, lambda lines: F.size(lines) - F.size(F.array_distinct(lines))).cast("long").alias("n_dup_lines"),
         F.size(filled).alias("n_lines"))
     rows = rows.select("id", F.size("words").cast("long").alias("n_words"), "word_chars", "n_symbols", "n_dup_lines",
-                       _bound(F.col("words"), _repeated_words).cast("long").alias("n_repeat_words"), "n_upper", "n_lines")
+                       element(F.col("words"), _repeated_words).cast("long").alias("n_repeat_words"), "n_upper", "n_lines")
     share = lambda part, whole: (F.col(part) / F.greatest(F.col(whole), F.lit(1)))
     return rows.select(
         "id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",

@@ -12,6 +12,8 @@ stack nor takes quadratic time.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -20,6 +22,11 @@ SPAN = "array<struct<kind:string,start:int,end:int>>"
 MATCH = "array<struct<start:int,end:int,value:string,left:string,right:string>>"
 
 
+def element(value: Column, body: Callable[[Column], Column]) -> Column:
+    """``body(value)`` with ``value`` computed once, however often ``body`` uses it."""
+    return F.element_at(F.transform(F.array(value), body), 1)
+
+
 def matches(text: Column, pattern: str, context: int = 0) -> Column:
     """Every match with its offsets and up to ``context`` characters around it."""
     found = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
