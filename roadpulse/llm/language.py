@@ -47,7 +47,7 @@ def _entries(codes: np.ndarray, words: list[bytes]) -> Iterator[tuple[int, np.nd
     """(kind, entry, number of its word) for words and for runs of every length."""
     yield 0, codes.view(np.int64), np.arange(len(codes))
     for size in range(LONGEST, 0, -1):
-        yield size, *letter_grams(words, size, 1 if size > 1 else 0)
+        yield size, *letter_grams(words, size, 1)
 
 
 def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -102,7 +102,7 @@ def word_scores(model: LanguageModel, codes: np.ndarray, words: list[bytes]) ->
     for size in range(LONGEST, 0, -1):
         if not len(left):
             break
-        runs, owner = letter_grams([words[i] for i in left], size, 1 if size > 1 else 0)
+        runs, owner = letter_grams([words[i] for i in left], size, 1)
         at, known = find_sorted(model.tables[size], runs)
         times = np.bincount(owner[known], minlength=len(left))
         for language in range(len(model.languages)):
