@@ -8,8 +8,9 @@ into *segments* at gaps longer than two hours (``operators.sessions``, which
 spreads a hot group over time buckets): a segment is a clique as far as
 connectivity goes.  Chains are then the connected components of the
 post-segment membership graph (each post belongs to at most two segments),
-found by min-label propagation - two small shuffles per round, never a pair
-per post pair.
+found by min-label propagation: in every round a post takes the smallest
+label of its segments and then that label's own label, so rounds grow with the
+logarithm of a chain's length, and no pair of posts is ever formed.
 """
 
 from __future__ import annotations
@@ -21,7 +22,6 @@ from roadpulse.operators.sessions import gap_sessions
 from roadpulse.session import work_root
 
 GAP_SECONDS = 2 * 3_600
-MAX_ROUNDS = 100
 
 
 def _label(id_col: str = "id"):
@@ -47,18 +47,19 @@ def connected_labels(members: DataFrame, spark) -> DataFrame:
     seg_key = ["city", "location", "value", "_seg_no"]
     members = members.select("id", *seg_key).checkpoint()
     labels = members.select("id").distinct().withColumn("label", _label()).checkpoint()
-    for _ in range(MAX_ROUNDS):
+    while True:
         seg_min = (members.join(labels, "id").groupBy(*seg_key)
                    .agg(F.min("label").alias("seg_label")))
         new = (members.join(seg_min, seg_key).groupBy("id")
                .agg(F.min("seg_label").alias("label")))
-        new = new.checkpoint()
+        onward = labels.select(F.col("id").alias("up"), F.col("label").alias("beyond"))
+        new = (new.join(onward, F.col("label.txt") == F.col("up"))
+               .select("id", F.least("label", "beyond").alias("label")).checkpoint())
         changed = (new.join(labels.withColumnRenamed("label", "old"), "id")
                    .where(F.col("label") < F.col("old")).limit(1).count())
         labels = new
         if changed == 0:
             return labels
-    raise RuntimeError("label propagation did not converge")
 
 
 def chains(posts: DataFrame, spark) -> DataFrame:

@@ -18,7 +18,7 @@ from roadpulse.operators.periods import (HALF_OPEN_PERIODS, STUDY_PERIODS, Perio
 from roadpulse.operators.ranking import competition_rank, top_k, with_average, zero_filled
 from roadpulse.functions.aliases import load_aliases
 from roadpulse.plans.common import asc_nulls_first, batch_accident_posts, canonical_accidents
-from roadpulse.sources.accounts import cities, city_zones, small_side
+from roadpulse.sources.accounts import cities, city_zones
 
 TOP_K = 5
 
@@ -41,7 +41,7 @@ def rank_roads(accidents: DataFrame, k: int = TOP_K) -> DataFrame:
 
 def totals(spark: SparkSession, base: str, accidents: DataFrame, period: Period) -> DataFrame:
     counts = accidents.groupBy("city").agg(F.count(F.lit(1)).alias("n"))
-    out = zero_filled(small_side(cities(spark, base)), counts, ["city"])
+    out = zero_filled(cities(spark, base), counts, ["city"])
     return with_average(out, period.divisor).select("city", "n", "avg")
 
 
@@ -137,7 +137,7 @@ def _period_city_grid(spark: SparkSession, base: str, periods) -> DataFrame:
 
 
 def _period_totals(spark, base, acc, periods, local_col="local_s") -> DataFrame:
-    grid = small_side(_period_city_grid(spark, base, periods))
+    grid = _period_city_grid(spark, base, periods)
     out = zero_filled(grid, _period_counts(acc, periods, local_col), ["period", "city"])
     return with_average(out, F.col("divisor"))
 
@@ -162,7 +162,7 @@ def weekday_weekend_ratio(spark: SparkSession, base: str) -> DataFrame:
 
 def _zone_accidents(spark: SparkSession, base: str) -> DataFrame:
     acc = canonical_accidents(spark, base).drop("local_s")
-    acc = acc.join(small_side(city_zones(spark, base)), "city", "left")
+    acc = acc.join(city_zones(spark, base), "city", "left")
     return acc.withColumn("zone_s", zone_local_epoch("first_ts", "time_zone"))
 
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from roadpulse.functions.aliases import canonical_expr, load_aliases, matched_order_expr
 from roadpulse.functions.timefmt import fixed_local_epoch, parse_created_at
 from roadpulse.operators.periods import STUDY_PERIODS
-from roadpulse.sources.accounts import accounts, small_side
+from roadpulse.sources.accounts import accounts
 from roadpulse.sources.archive import city_posts, once_per_id, page_elements, pages
 
 
@@ -61,7 +61,7 @@ def invalid_messages(spark: SparkSession, base: str) -> DataFrame:
     """Every page element failing validation, with the first failing reason."""
     el = page_elements(pages(spark, base)).withColumn("ts", parse_created_at("created_at"))
     acc = accounts(spark, base).select("author_id", F.lit(True).alias("known"), "city_code")
-    el = el.join(small_side(acc), "author_id", "left")
+    el = el.join(acc, "author_id", "left")
     reason = (F.when(F.col("id").isNull(), "null_id")
               .when(F.col("text").isNull(), "null_text")
               .when(F.col("ts").isNull(), "bad_time")

@@ -21,7 +21,7 @@ from roadpulse.operators.ranking import top_k, zero_filled
 from roadpulse.plans.common import asc_nulls_first, canonical_accidents
 from roadpulse.plans.incident_reports import FIXED_RUSH_BAND
 from roadpulse.session import work_root
-from roadpulse.sources.accounts import cities, small_side
+from roadpulse.sources.accounts import cities
 from roadpulse.sources.archive import city_posts, once_per_id
 
 ACCIDENT_REPORT_COLUMNS = ["report", "period", "city", "rank", "location", "road", "n", "avg"]
@@ -56,7 +56,7 @@ def accident_reports_batch(spark: SparkSession, base: str, k: int = 5) -> DataFr
     counts = tagged.groupBy("period", "city").agg(F.count(F.lit(1)).alias("n"))
     grid = cities(spark, base).select(
         "city", F.explode(F.array(*[F.lit(p.name) for p in STUDY_PERIODS])).alias("period"))
-    totals = zero_filled(small_side(grid), counts, ["period", "city"])
+    totals = zero_filled(grid, counts, ["period", "city"])
     divisors = _divisor_map([(p.name, p.divisor) for p in STUDY_PERIODS])
     totals = totals.select(F.lit("accident_totals").alias("report"), "period", "city",
                            typed("rank", "int"), typed("location", "string"), typed("road", "string"),

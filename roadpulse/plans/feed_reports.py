@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from roadpulse.functions.timefmt import utc_date
 from roadpulse.sources import feed as FD
-from roadpulse.sources.accounts import accounts, small_side
+from roadpulse.sources.accounts import accounts
 
 
 def live_posts(spark: SparkSession, base: str) -> DataFrame:
@@ -18,7 +18,7 @@ def live_posts(spark: SparkSession, base: str) -> DataFrame:
     first = FD.first_deliveries(FD.deliveries(FD.feed_lines(spark, base)))
     acc = accounts(spark, base).where(F.col("city_code").isNotNull()).select(
         "author_id", F.col("city_code").alias("city"))
-    return first.join(small_side(acc), "author_id")
+    return first.join(acc, "author_id")
 
 
 def feed_line_quality(spark: SparkSession, base: str) -> DataFrame:
@@ -32,7 +32,7 @@ def feed_line_quality(spark: SparkSession, base: str) -> DataFrame:
     with_id = with_id.withColumn("_n", F.row_number().over(w))
     acc = accounts(spark, base).where(F.col("city_code").isNotNull()).select(
         "author_id", F.lit(True).alias("_has_city"))
-    with_id = with_id.join(small_side(acc), "author_id", "left")
+    with_id = with_id.join(acc, "author_id", "left")
     outcome = (F.when(F.col("_n") > 1, F.lit(FD.REPEAT))
                .when(F.col("_has_city").isNull(), F.lit(FD.NO_CITY))
                .otherwise(F.lit(FD.ACCEPTED)))
@@ -72,6 +72,6 @@ def account_activity_daily(spark: SparkSession, base: str) -> DataFrame:
               .agg(F.count(F.lit(1)).alias("n")))
     acc = accounts(spark, base).select("author_id", F.col("city_code").alias("city"),
                                        F.lit(True).alias("known"))
-    return (counts.join(small_side(acc), "author_id", "left")
+    return (counts.join(acc, "author_id", "left")
             .select("author_id", "date", "city",
                     F.coalesce(F.col("known"), F.lit(False)).alias("known"), "n"))

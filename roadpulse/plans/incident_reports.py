@@ -16,7 +16,7 @@ from roadpulse.operators.periods import (INCIDENT_RUSH_DIVISOR, STUDY_PERIODS, f
                                          period_array, study_period)
 from roadpulse.operators.ranking import competition_rank, with_average, zero_filled
 from roadpulse.plans.labels import human_labels
-from roadpulse.sources.accounts import cities, small_side
+from roadpulse.sources.accounts import cities
 from roadpulse.sources.archive import city_posts, once_per_id
 
 # The fixed-band rush report counts weekday posts whose UTC time of day lies
@@ -95,7 +95,7 @@ def city_incident_comparison(spark: SparkSession, base: str) -> DataFrame:
     grid = (cities(spark, base)
             .select("city", F.explode(F.array(*[F.lit(p.name) for p in STUDY_PERIODS])).alias("period"))
             .select("city", "period", F.explode(F.array(*[F.lit(x) for x in names])).alias("label")))
-    out = zero_filled(small_side(grid), counts, ["period", "label", "city"])
+    out = zero_filled(grid, counts, ["period", "label", "city"])
     out = competition_rank(out, ["period", "label"], "n", "city_rank")
     return out.select("period", "label", "city", "n", F.col("city_rank").cast("int"))
 

@@ -75,14 +75,3 @@ def new_work_dir(spark: SparkSession, name: str) -> str:
     """A fresh, unique folder under the work root for one run of one job."""
     root = work_root(spark).rstrip("/")
     return f"{root}/roadpulse/{name}/{uuid.uuid4().hex}"
-
-
-def local_path(path: str) -> str | None:
-    """The local file-system path of ``path`` if it is one, else None."""
-    if path.startswith("file:"):
-        path = path[len("file:"):]
-        while path.startswith("//"):
-            path = path[1:]
-    if "://" in path:
-        return None
-    return os.path.abspath(path)

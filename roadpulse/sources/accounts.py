@@ -1,7 +1,6 @@
 """Posting accounts: which city (if any) an author reports on.
 
-``accounts`` is a small, fixed-size dimension.  It is broadcast only after a
-bounded row count confirms it is small; otherwise the join shuffles.
+Whether a join broadcasts ``accounts`` is left to Spark, which knows its size.
 """
 
 from __future__ import annotations
@@ -9,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roadpulse.sources.tables import is_small, read_table
+from roadpulse.sources.tables import read_table
 
 
 def accounts(spark: SparkSession, base: str) -> DataFrame:
@@ -36,21 +35,6 @@ def city_zones(spark: SparkSession, base: str) -> DataFrame:
             .agg(F.min("time_zone").alias("time_zone")))
 
 
-_SIZE_CHECKS: dict[int, bool] = {}
-
-
-def small_side(df: DataFrame) -> DataFrame:
-    """Broadcast ``df`` when a bounded count shows it is small.
-
-    The answer is remembered per logical plan, so a dimension read many times
-    in one session is counted once.
-    """
-    key = df.semanticHash()
-    if key not in _SIZE_CHECKS:
-        _SIZE_CHECKS[key] = is_small(df)
-    return F.broadcast(df) if _SIZE_CHECKS[key] else df
-
-
 def join_city(posts: DataFrame, city_accounts_df: DataFrame, how: str = "inner") -> DataFrame:
     """Attach ``city`` (and the city's ``time_zone``) by author."""
-    return posts.join(small_side(city_accounts_df), "author_id", how)
+    return posts.join(city_accounts_df, "author_id", how)

@@ -13,9 +13,10 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from roadpulse.functions.timefmt import parse_created_at
-from roadpulse.sources.schemas import CORRUPT, FEED_ENVELOPE, FEED_LINE
+from roadpulse.sources.schemas import FEED_ENVELOPE, FEED_LINE
 from roadpulse.sources.tables import read_table
 
 BLANK = "blank"
@@ -45,17 +46,20 @@ def parsed(lines: DataFrame) -> DataFrame:
     """Add ``env`` (``env.data``: the line's message) and the line's
     ``status``: blank, broken, error, no_id, or NULL for a post.
 
-    Lines are read with ``from_json`` and the declared envelope schema.  The
-    rare line it flags is checked again as a generic JSON document: only a
-    line that is not JSON at all is broken; valid JSON is judged by its
-    ``data`` object (a field of an unexpected type is read as NULL).  The parse is produced by a one-row ``explode``, so filters on
-    the status cannot be pushed below it and each line is parsed once.
+    A line is read as the only element of a JSON array, so text after an
+    object, or a second object, makes it broken.  The rare line without an
+    envelope is looked at again: only one that is not exactly one JSON value
+    is broken; the others are judged by their ``data`` object (a field of an
+    unexpected type is read as NULL).  The parse is produced by a one-row
+    ``explode``, so filters on the status cannot be pushed below it and each
+    line is parsed once.
     """
-    env = F.from_json("payload", FEED_ENVELOPE, {"columnNameOfCorruptRecord": CORRUPT})
-    out = lines.select("*", F.explode(F.array(env)).alias("env"))
-    rejected = F.col("env").isNull() | F.col(f"env.{CORRUPT}").isNotNull()
+    listed = F.concat(F.lit("["), F.col("payload"), F.lit("]"))
+    found = lines.select("*", F.explode(F.array(F.from_json(listed, T.ArrayType(FEED_ENVELOPE)))).alias("found"))
+    out = found.withColumn("env", F.when(F.size("found") == 1, F.get("found", F.lit(0)))).drop("found")
+    single = F.coalesce(F.json_array_length(listed), F.lit(0)) == 1
     status = (F.when(F.col("payload").isNull() | F.col("payload").rlike(r"^\s*\z"), F.lit(BLANK))
-              .when(rejected & F.try_parse_json("payload").isNull(), F.lit(BROKEN))
+              .when(F.col("env").isNull() & ~single, F.lit(BROKEN))
               .when(F.col("env.data").isNull(), F.lit(ERROR))
               .when(F.col("env.data.id").isNull(), F.lit(NO_ID)))
     return out.withColumn("status", status)

@@ -32,24 +32,25 @@ def read_json_pages(spark: SparkSession, path: str) -> DataFrame:
         *[f.name for f in _PAGE_FIELDS])
 
 
-def _as_feed_lines(text: DataFrame) -> DataFrame:
-    return text.select(
+def _as_feed_lines(files: DataFrame) -> DataFrame:
+    """Numbered lines of whole files (a landed file holds some 30 lines)."""
+    text = F.regexp_replace("value", r"\r?\n\z", "")
+    return files.select(
         F.col("_metadata.file_path").alias("file_name"),
-        F.lit(None).cast("int").alias("line_no"),
         F.col("_metadata.file_modification_time").alias("landed_at"),
-        F.lit(None).cast("string").alias("msg_key"),
-        F.col("value").alias("payload"))
+        F.posexplode(F.split(text, r"\r?\n")).alias("place", "payload")).select(
+        "file_name", (F.col("place") + 1).alias("line_no"), "landed_at",
+        F.lit(None).cast("string").alias("msg_key"), "payload")
 
 
 def read_json_feed(spark: SparkSession, path: str) -> DataFrame:
-    """Landed JSON-lines feed files as ``feed_lines`` rows (batch).  Line
-    numbers are not kept by the text reader and are NULL."""
-    return _as_feed_lines(spark.read.text(path))
+    """Landed JSON-lines feed files as ``feed_lines`` rows (batch)."""
+    return _as_feed_lines(spark.read.text(path, wholetext=True))
 
 
 def stream_json_feed(spark: SparkSession, folder: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Newly landed JSON-lines feed files as a stream of ``feed_lines`` rows."""
-    reader = spark.readStream.format("text")
+    reader = spark.readStream.format("text").option("wholetext", True)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     return _as_feed_lines(reader.load(folder))

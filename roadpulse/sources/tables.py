@@ -32,11 +32,6 @@ def bounded_rows(df: DataFrame, limit: int = MAX_DIMENSION_ROWS, what: str = "ta
     return rows
 
 
-def is_small(df: DataFrame, limit: int = MAX_DIMENSION_ROWS) -> bool:
-    """True when ``df`` has at most ``limit`` rows (reads at most limit + 1)."""
-    return df.limit(limit + 1).count() <= limit
-
-
 def register_views(spark: SparkSession, base: str, names=None) -> list[str]:
     """Register the dataset's tables as temporary views named after them, so
     jobs can also be written in SQL (``spark.sql``)."""

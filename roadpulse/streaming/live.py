@@ -27,7 +27,7 @@ from __future__ import annotations
 from dataclasses import dataclass, field
 
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
@@ -40,7 +40,7 @@ from roadpulse.functions.timefmt import date_of_epoch
 from roadpulse.operators.ranking import competition_rank, top_k, zero_filled
 from roadpulse.session import new_work_dir
 from roadpulse.sources import feed as FD
-from roadpulse.sources.accounts import cities, city_accounts, small_side
+from roadpulse.sources.accounts import cities, city_accounts
 from roadpulse.sources.json_files import stream_json_feed
 from roadpulse.streaming import sinks as S
 
@@ -89,16 +89,22 @@ class LiveRun:
     def checkpoint(self, name: str) -> str:
         return f"{self.work}/{name}/checkpoint"
 
-    def posts(self, dedupe: bool = True) -> DataFrame:
-        """Live posts of city accounts; each id once when ``dedupe``."""
+    def posts(self, keep: Column | None = None, columns: list | None = None, dedupe: bool = True) -> DataFrame:
+        """Live posts of city accounts; each id once when ``dedupe``.
+
+        An id always carries the same content, so posts are filtered by
+        ``keep`` and cut to ``columns`` before their ids are remembered.
+        """
         d = FD.deliveries(self.lines())
-        d = d.join(small_side(city_accounts(self.spark, self.base)), "author_id")
+        d = d.join(city_accounts(self.spark, self.base), "author_id")
+        d = d if keep is None else d.where(keep)
+        d = d if columns is None else d.select("id", *columns)
         return d.dropDuplicates(["id"]) if dedupe else d
 
     def watermarked_posts(self) -> DataFrame:
         """Timed posts under an event-time watermark, each id once within it."""
         d = FD.deliveries(self.lines()).where(F.col("ts").isNotNull())
-        d = d.join(small_side(city_accounts(self.spark, self.base)), "author_id")
+        d = d.join(city_accounts(self.spark, self.base), "author_id")
         return d.withWatermark("ts", WATERMARK_DELAY).dropDuplicatesWithinWatermark(["id"])
 
     def start(self, df: DataFrame, name: str, mode: str, foreach=None,
@@ -139,12 +145,12 @@ WINDOW_COUNTS_SCHEMA = "city string, window_start timestamp, window_end timestam
 
 
 def _accident_city_counts(run: LiveRun) -> DataFrame:
-    return (run.posts().where(R.live_accident("text"))
+    return (run.posts(R.live_accident("text"), ["city"])
             .groupBy("city").agg(F.count(F.lit(1)).alias("n")))
 
 
 def _accident_location_counts(run: LiveRun) -> DataFrame:
-    return (run.posts().where(R.live_accident("text"))
+    return (run.posts(R.live_accident("text"), ["city", "location"])
             .groupBy("city", "location").agg(F.count(F.lit(1)).alias("n")))
 
 
@@ -152,7 +158,7 @@ def start_accident_count(run: LiveRun, name: str = "live_accident_count") -> Str
     grid = cities(run.spark, run.base)
 
     def finalize(df: DataFrame) -> DataFrame:
-        return zero_filled(small_side(grid), df, ["city"]).select("city", "n")
+        return zero_filled(grid, df, ["city"]).select("city", "n")
     return run.start(_accident_city_counts(run), name, "complete",
                      foreach=S.snapshot_writer(run.output(name), finalize))
 
@@ -161,15 +167,15 @@ def start_city_ranking(run: LiveRun, name: str = "live_city_ranking") -> Streami
     grid = cities(run.spark, run.base)
 
     def finalize(df: DataFrame) -> DataFrame:
-        full = zero_filled(small_side(grid), df, ["city"])
+        full = zero_filled(grid, df, ["city"])
         return competition_rank(full, [], "n").select("city", "n", F.col("rank").cast("int"))
     return run.start(_accident_city_counts(run), name, "complete",
                      foreach=S.snapshot_writer(run.output(name), finalize))
 
 
 def start_incident_counts(run: LiveRun, name: str = "live_incident_counts") -> StreamingQuery:
-    counts = (run.posts().where(R.live_incident("text"))
-              .groupBy("city", R.headline("text").alias("headline"))
+    counts = (run.posts(R.live_incident("text"), ["city", R.headline("text").alias("headline")])
+              .groupBy("city", "headline")
               .agg(F.count(F.lit(1)).alias("n")))
     return run.start(counts, name, "complete", foreach=S.snapshot_writer(run.output(name)))
 
@@ -189,8 +195,8 @@ def start_top_locations(run: LiveRun, name: str = "live_top_locations", k: int =
 
 def start_incident_types(run: LiveRun, name: str = "live_incident_types") -> StreamingQuery:
     rules = load_rules(run.spark, run.base)
-    labelled = run.posts().withColumn("label", label_expr(rules, "text"))
-    counts = (labelled.where(F.col("label").isin(*incident_labels(rules)))
+    labelled = run.posts(columns=["city", label_expr(rules, "text").alias("label")], dedupe=False)
+    counts = (labelled.where(F.col("label").isin(*incident_labels(rules))).dropDuplicates(["id"])
               .groupBy("city", "label").agg(F.count(F.lit(1)).alias("n")))
     return run.start(counts, name, "complete", foreach=S.snapshot_writer(run.output(name)))
 
@@ -208,7 +214,7 @@ def start_approx_distinct_locations(run: LiveRun, name: str = "live_approx_disti
 
 def _window_counts(run: LiveRun, duration: str, slide: str | None) -> DataFrame:
     w = F.window("ts", duration, slide) if slide else F.window("ts", duration)
-    return (run.posts().where(R.live_accident("text") & F.col("ts").isNotNull())
+    return (run.posts(R.live_accident("text") & F.col("ts").isNotNull(), ["city", "ts"])
             .groupBy("city", w.alias("w")).agg(F.count(F.lit(1)).alias("n"))
             .select("city", F.col("w.start").alias("window_start"),
                     F.col("w.end").alias("window_end"), "n"))
@@ -232,25 +238,23 @@ BUSINESS_END = 17 * 3600
 
 
 def start_business_day_counts(run: LiveRun, name: str = "live_business_day_counts") -> StreamingQuery:
-    """Hourly event-time counts of business-hour accident posts; windows are
-    dropped once the watermark passes them.  Time-zone offsets are whole
-    hours, so each UTC hour falls in exactly one local day."""
-    p = run.watermarked_posts().where(R.live_accident("text"))
-    local_tod = F.pmod(F.unix_seconds(F.from_utc_timestamp("ts", F.col("time_zone"))), F.lit(86400))
-    p = p.where((local_tod >= BUSINESS_START) & (local_tod < BUSINESS_END))
-    counts = (p.groupBy("city", "time_zone", F.window("ts", "1 hour").alias("w"))
-              .agg(F.count(F.lit(1)).alias("n"))
-              .select("city", "time_zone", F.col("w.start").alias("window_start"), "n"))
+    """Counts per city and local day of accident posts made in business hours.
+
+    Without a watermark, a post that lands weeks late or carries a date far
+    ahead neither gets lost nor drops others; state is one count per city and
+    day, and the ids of business-hour accident posts.
+    """
+    local = F.unix_seconds(F.from_utc_timestamp("ts", F.col("time_zone")))
+    second = F.pmod(local, F.lit(86400))
+    keep = R.live_accident("text") & (second >= BUSINESS_START) & (second < BUSINESS_END)
+    counts = (run.posts(keep, ["city", date_of_epoch(local).alias("local_date")])
+              .groupBy("city", "local_date").agg(F.count(F.lit(1)).alias("n")))
     return run.start(counts, name, "update", foreach=S.update_log_writer(run.output(name)))
 
 
 def read_business_day_counts(run: LiveRun, name: str = "live_business_day_counts") -> DataFrame:
-    schema = "city string, time_zone string, window_start timestamp, n bigint, batch int"
-    hourly = S.read_latest(run.spark, run.output(name), ["city", "window_start"],
-                           ["city", "time_zone", "window_start", "n"], schema)
-    local_day = date_of_epoch(F.unix_seconds(F.from_utc_timestamp("window_start", F.col("time_zone"))))
-    return (hourly.groupBy("city", local_day.alias("local_date"))
-            .agg(F.sum("n").cast("bigint").alias("n")))
+    return S.read_latest(run.spark, run.output(name), ["city", "local_date"], ["city", "local_date", "n"],
+                         "city string, local_date date, n bigint, batch int")
 
 
 # ---------------------------------------------------------------- clearance pairs
