@@ -4,7 +4,9 @@ A split pattern cuts text into words, and each word's bytes merge on their own:
 of all neighbouring pairs that the vocabulary joins, the one with the lowest
 rank (the leftmost of equals) becomes one token, until none is left.  One
 recursive query does this for all new words of a batch at once, on rows of
-(word, position, token).  Decoding joins ids to their bytes and aggregates
+(word, position, token).  It takes a pass per merge, so the rare word beyond
+``LONG_WORD`` bytes (a pasted image, say) goes to the tiktoken library, which
+gives the same ids.  Decoding joins ids to their bytes and aggregates
 them in order.
 
 Null and empty texts have no tokens.
@@ -22,6 +24,7 @@ import duckdb
 import numpy as np
 import pyarrow as pa
 import regex
+import tiktoken
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -35,6 +38,7 @@ SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)
 #: beside it, so texts with it are not cut there.
 UNDIVIDED = re.compile(rb"\xc2[\x85\xa0]|\xe1\x9a\x80|\xe2\x80[\x80-\x8a\xa8\xa9\xaf]|\xe2\x81\x9f|\xe3\x80\x80")
 
+LONG_WORD = 200
 BATCH_BYTES = 8 << 20
 WORDS_PER_QUERY = 100_000
 MEMORY = "300MB"
@@ -73,6 +77,7 @@ class ByteBpe:
 
     def __init__(self, ranks: dict[bytes, int]):
         self.ranks = ranks
+        self.library = tiktoken.Encoding("ranks", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
         self.letters = np.array([ranks[bytes([b])] for b in range(256)], np.int64)
         pairs = [(left << 32 | right, rank) for token, rank in ranks.items() for cut in range(1, len(token))
                  if (left := ranks.get(token[:cut])) is not None and (right := ranks.get(token[cut:])) is not None]
@@ -87,7 +92,8 @@ class ByteBpe:
 
     def encode_words(self, words: list[bytes]) -> list[list[int]]:
         """Ids of each word; a word that is a token needs no merging."""
-        found = [[self.ranks[w]] if w in self.ranks else None for w in words]
+        found = [[self.ranks[w]] if w in self.ranks else self.library.encode_ordinary(w.decode())
+                 if len(w) > LONG_WORD else None for w in words]
         rest = [i for i, ids in enumerate(found) if ids is None]
         for at in range(0, len(rest), WORDS_PER_QUERY):
             part = rest[at:at + WORDS_PER_QUERY]
