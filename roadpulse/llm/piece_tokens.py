@@ -8,6 +8,7 @@ Python worker and starts afresh when full.
 from __future__ import annotations
 
 from collections.abc import Callable
+from itertools import chain
 
 import numpy as np
 
@@ -38,7 +39,7 @@ class PieceTokens:
             counts = np.array([len(f) for f in found], np.int64)
             self.start = np.concatenate((self.start, len(self.ids) + np.cumsum(counts) - counts))
             self.count = np.concatenate((self.count, counts))
-            self.ids = np.concatenate((self.ids, np.fromiter((t for f in found for t in f), np.uint32, counts.sum())))
+            self.ids = np.concatenate((self.ids, np.fromiter(chain.from_iterable(found), np.uint32, counts.sum())))
             known = len(self.number)
             self.number.update((codes[i], known + k) for k, i in enumerate(new))
         return np.fromiter(map(self.number.__getitem__, codes), np.int64, len(codes))

@@ -60,11 +60,14 @@ def _encoder(definition: str) -> PieceTokens:
             found: list[list[int]] = [[]] * len(texts)
             rest = []
             for i, text in enumerate(texts):
-                if plain := PLAIN.fullmatch(text):
+                if text.isascii() and text.isalpha():
+                    found[i] = [t.id for t in model.tokenize(text.lower())]
+                elif plain := PLAIN.fullmatch(text):
                     word, after = plain.groups()
                     if after not in marks:
                         marks[after] = [t.id for t in model.tokenize(after)]
-                    found[i] = [t.id for t in model.tokenize(word.lower().translate(letters))] + marks[after]
+                    low = word.lower() if word.isascii() else word.lower().translate(letters)
+                    found[i] = [t.id for t in model.tokenize(low)] + marks[after]
                 else:
                     rest.append(i)
             for i, e in zip(rest, tokenizer.encode_batch([texts[i] for i in rest], add_special_tokens=False)):

@@ -12,6 +12,7 @@ from collections.abc import Callable, Iterator
 from typing import NamedTuple
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 
@@ -138,7 +139,9 @@ def text_pieces(texts: pa.Array, spaces: bool = False, undivided: re.Pattern[byt
     if spaces:
         ends = np.union1d(ends, edges[1:][np.diff(edges) > 0])
         starts = np.concatenate(([0], ends[:-1]))[:len(ends)]
-    codes, first, order = np.unique(_codes(folded, starts, ends), return_index=True, return_inverse=True)
+    order, codes = pd.factorize(_codes(folded, starts, ends))
+    first = np.empty(len(codes), np.int64)
+    first[order[::-1]] = np.arange(len(order))[::-1]
     return Pieces(codes, lambda i: raw[starts[first[i]]:ends[first[i]]].tobytes(), order, np.searchsorted(starts, edges))
 
 
