@@ -62,11 +62,15 @@ FROM ep WHERE n_acc > 0"""
 
 CLEARANCE_DURATIONS_SQL = ARCHIVE_POSTS_CTE + durations_sql("t")
 
-OPEN_ACCIDENTS_SQL = ARCHIVE_POSTS_CTE + episodes_sql("t") + """
+def open_accidents_sql(posts: str) -> str:
+    return episodes_sql(posts) + """
 SELECT city, location, road, opened, last_seen, n_acc AS n_posts
 FROM (SELECT *, max(episode) OVER (PARTITION BY city, location, road) AS last_episode FROM ep)
 WHERE episode = last_episode AND n_acc > 0 AND cleared IS NULL"""
 
+
+OPEN_ACCIDENTS_SQL = ARCHIVE_POSTS_CTE + open_accidents_sql("t")
+
 ORPHAN_CLEARANCES_SQL = ARCHIVE_POSTS_CTE + episodes_sql("t") + """
 SELECT clearance_id AS id, city, location, road, cleared AS ts FROM ep
 WHERE n_acc = 0 AND cleared IS NOT NULL"""

@@ -6,15 +6,10 @@ post id once (streaming de-duplication), then:
 
 * running totals and leaderboards aggregate in complete mode and refresh a
   snapshot table after every micro-batch (state: one row per group);
-* report/clearance pairs join two branches of the stream in append mode;
-  the bounded variant adds event-time watermarks and a three-hour horizon so
-  join state is dropped;
-* business-day counts keep hourly event-time windows under a watermark and
-  sum them to local days when read;
-* clearance durations keep each road's recent post sequence in
-  ``applyInPandasWithState`` and re-emit the road's open episodes when it
-  changes; episodes older than a 30-day horizon are emitted once as final
-  rows and leave the state.
+* report/clearance pairs join two branches of the stream in append mode
+  (``streaming.clearances`` has the pairs within three hours and the
+  durations);
+* business-day counts sum posts per city and local day.
 
 ``LiveRun`` holds where a run reads from and where it keeps output and
 checkpoints; ``start_*`` functions start one query each, and the job
@@ -26,16 +21,13 @@ from __future__ import annotations
 
 from dataclasses import dataclass, field
 
-import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupStateTimeout
 
 from roadpulse.functions import rules as R
 from roadpulse.functions.classify import incident_labels, label_expr, load_rules
-from roadpulse.functions.roads import pairing_road, template_road
+from roadpulse.functions.roads import pairing_road
 from roadpulse.functions.timefmt import date_of_epoch
 from roadpulse.operators.ranking import competition_rank, top_k, zero_filled
 from roadpulse.session import new_work_dir
@@ -44,11 +36,6 @@ from roadpulse.sources.accounts import cities, city_accounts
 from roadpulse.sources.json_files import stream_json_feed
 from roadpulse.streaming import sinks as S
 
-# Posts can land weeks after they were written; event-time state is kept
-# this long before it is dropped.
-WATERMARK_DELAY = "30 days"
-PAIR_HORIZON = "3 hours"
-
 
 @dataclass
 class LiveRun:
@@ -101,12 +88,6 @@ class LiveRun:
         d = d if columns is None else d.select("id", *columns)
         return d.dropDuplicates(["id"]) if dedupe else d
 
-    def watermarked_posts(self) -> DataFrame:
-        """Timed posts under an event-time watermark, each id once within it."""
-        d = FD.deliveries(self.lines()).where(F.col("ts").isNotNull())
-        d = d.join(city_accounts(self.spark, self.base), "author_id")
-        return d.withWatermark("ts", WATERMARK_DELAY).dropDuplicatesWithinWatermark(["id"])
-
     def start(self, df: DataFrame, name: str, mode: str, foreach=None,
               partition_by: list[str] | None = None) -> StreamingQuery:
         w = (df.writeStream.outputMode(mode)
@@ -261,8 +242,6 @@ def read_business_day_counts(run: LiveRun, name: str = "live_business_day_counts
 
 PAIRS_SCHEMA = ("city string, location string, road string, report_id string, "
                 "clearance_id string, accident_time string, cleared_time string")
-BOUNDED_PAIRS_SCHEMA = ("city string, location string, road string, report_id string, "
-                        "clearance_id string, report_ts timestamp, cleared_ts timestamp")
 
 
 def _pair_sides(posts: DataFrame):
@@ -271,11 +250,10 @@ def _pair_sides(posts: DataFrame):
     reports = located.where(~is_clear).select(
         F.col("city").alias("r_city"), F.col("location").alias("r_location"),
         F.col("id").alias("report_id"), F.col("text").alias("report_text"),
-        F.col("created_at").alias("accident_time"), F.col("ts").alias("report_ts"))
+        F.col("created_at").alias("accident_time"))
     clears = located.where(is_clear).select(
         "city", "location", pairing_road("text").alias("road"),
-        F.col("id").alias("clearance_id"), F.col("created_at").alias("cleared_time"),
-        F.col("ts").alias("cleared_ts"))
+        F.col("id").alias("clearance_id"), F.col("created_at").alias("cleared_time"))
     return reports, clears
 
 
@@ -291,135 +269,10 @@ def start_clearance_pairs(run: LiveRun, name: str = "live_clearance_pairs") -> S
     return run.start(pairs, name, "append")
 
 
-def start_clearance_pairs_bounded(run: LiveRun, name: str = "live_clearance_pairs_bounded") -> StreamingQuery:
-    """Pairs whose clearance comes within three hours after the report; the
-    watermarks let Spark drop join state older than the horizon."""
-    reports, clears = _pair_sides(run.watermarked_posts())
-    cond = ((F.col("r_city") == F.col("city")) & (F.col("r_location") == F.col("location"))
-            & F.col("report_text").contains(F.col("road"))
-            & (F.col("cleared_ts") >= F.col("report_ts"))
-            & (F.col("cleared_ts") <= F.col("report_ts") + F.expr(f"INTERVAL {PAIR_HORIZON}")))
-    pairs = reports.join(clears, cond).select(
-        "city", "location", "road", "report_id", "clearance_id", "report_ts", "cleared_ts")
-    return run.start(pairs, name, "append")
-
-
 def read_parquet_output(run: LiveRun, name: str, schema: str) -> DataFrame:
     return S.read_snapshot(run.spark, run.output(name), schema)
 
 
-# ---------------------------------------------------------------- clearance durations
-
-# Posts older than this, relative to the newest post of their road, belong
-# to settled episodes: those are emitted once as final rows and dropped from
-# the road's state, which keeps the state bounded.
-DURATION_HORIZON_SECONDS = 30 * 86_400
-
-DURATION_STATE = T.StructType([
-    T.StructField("ts", T.ArrayType(T.LongType())),
-    T.StructField("id", T.ArrayType(T.StringType())),
-    T.StructField("accident", T.ArrayType(T.BooleanType())),
-    T.StructField("frozen_ts", T.LongType()),
-    T.StructField("frozen_id", T.StringType()),
-])
-DURATION_OUT = T.StructType([
-    T.StructField("city", T.StringType()),
-    T.StructField("location", T.StringType()),
-    T.StructField("road", T.StringType()),
-    T.StructField("opened_s", T.LongType()),
-    T.StructField("cleared_s", T.LongType()),
-    T.StructField("final", T.BooleanType()),
-])
-
-
-def _road_episodes_fn(horizon_seconds: int = DURATION_HORIZON_SECONDS):
-    """The per-road state function, built as a closure so executors receive it
-    by value and need only pandas."""
-
-    def episodes_of(ev):
-        clear = ~ev["accident"].astype(bool)
-        ev = ev.assign(episode=clear.astype("int64").cumsum() - clear.astype("int64"))
-        opened = ev[~clear].groupby("episode")["ts"].min()
-        cleared = ev[clear].groupby("episode")["ts"].max()
-        return opened, cleared.reindex(opened.index)
-
-    def _road_episodes(key, batches, state):
-        """Merge a road's new posts into its stored sequence; emit the
-        episodes that hold an accident - settled ones once, as final rows,
-        and the rest in full on every change."""
-        frames = [b[["ts_s", "id", "is_accident"]].rename(
-            columns={"ts_s": "ts", "is_accident": "accident"}) for b in batches]
-        frozen_ts, frozen_id = None, None
-        if state.exists:
-            ts, ids, acc, frozen_ts, frozen_id = state.get
-            frames.append(pd.DataFrame({"ts": list(ts), "id": list(ids), "accident": list(acc)}))
-        ev = pd.concat(frames, ignore_index=True).drop_duplicates("id")
-        if frozen_ts is not None:
-            late = (ev["ts"] < frozen_ts) | ((ev["ts"] == frozen_ts) & (ev["id"] <= frozen_id))
-            ev = ev[~late]
-        ev = ev.sort_values(["ts", "id"], kind="mergesort").reset_index(drop=True)
-        if ev.empty:
-            return
-        parts = []
-        settled = ev[(~ev["accident"].astype(bool)) & (ev["ts"] < ev["ts"].max() - horizon_seconds)]
-        if not settled.empty:
-            cut = settled.index[-1]
-            opened, cleared = episodes_of(ev.iloc[:cut + 1])
-            parts.append((opened, cleared, True))
-            frozen_ts, frozen_id = int(ev.at[cut, "ts"]), str(ev.at[cut, "id"])
-            ev = ev.iloc[cut + 1:].reset_index(drop=True)
-        state.update((ev["ts"].astype("int64").tolist(), ev["id"].tolist(),
-                      ev["accident"].astype(bool).tolist(), frozen_ts, frozen_id))
-        if not ev.empty:
-            opened, cleared = episodes_of(ev)
-            parts.append((opened, cleared, False))
-        city, location, road = key
-        rows = [pd.DataFrame({"city": city, "location": location, "road": road,
-                              "opened_s": o.astype("int64").values,
-                              "cleared_s": c.astype("Int64").values, "final": final})
-                for o, c, final in parts if len(o)]
-        if rows:
-            yield pd.concat(rows, ignore_index=True)
-
-    return _road_episodes
-
-
-def start_clearance_durations(run: LiveRun, name: str = "live_clearance_durations",
-                              horizon_seconds: int = DURATION_HORIZON_SECONDS) -> StreamingQuery:
-    p = run.posts()
-    is_clear = R.clearance("text")
-    ev = p.select("city", "location", template_road("text").alias("road"), "id",
-                  F.unix_seconds("ts").alias("ts_s"),
-                  (R.live_accident("text") & ~is_clear).alias("is_accident"), is_clear.alias("is_clearance"))
-    ev = ev.where((F.col("is_accident") | F.col("is_clearance")) & F.col("location").isNotNull()
-                  & F.col("road").isNotNull() & F.col("ts_s").isNotNull())
-    out = (ev.groupBy("city", "location", "road")
-           .applyInPandasWithState(_road_episodes_fn(horizon_seconds), DURATION_OUT, DURATION_STATE, "update",
-                                   GroupStateTimeout.NoTimeout))
-    return run.start(out, name, "update", foreach=S.update_log_writer(run.output(name)))
-
-
-def read_clearance_durations(run: LiveRun, name: str = "live_clearance_durations") -> DataFrame:
-    """Final rows of every batch, plus the open part of each road's newest emission."""
-    schema = ("city string, location string, road string, opened_s bigint, cleared_s bigint, "
-              "final boolean, batch int")
-    cols = ["city", "location", "road", "opened_s", "cleared_s"]
-    latest = S.read_latest_groups(run.spark, run.output(name), ["city", "location", "road"],
-                                  cols + ["final"], schema)
-    try:
-        settled = (run.spark.read.schema(schema).parquet(run.output(name))
-                   .where(F.col("final")).select(*cols).distinct())
-    except Exception as exc:
-        if "PATH_NOT_FOUND" not in str(exc):
-            raise
-        settled = run.spark.createDataFrame([], schema).select(*cols)
-    rows = latest.where(~F.col("final")).select(*cols).unionByName(settled)
-    return rows.select("city", "location", "road",
-                       F.timestamp_seconds("opened_s").alias("opened"),
-                       F.timestamp_seconds("cleared_s").alias("cleared"),
-                       (F.col("cleared_s") - F.col("opened_s")).alias("seconds"))
-
-
 # ---------------------------------------------------------------- jobs
 
 def _snapshot_job(starter, schema: str, name: str):
@@ -468,20 +321,6 @@ def live_clearance_pairs(spark: SparkSession, base: str) -> DataFrame:
     return read_parquet_output(run, "live_clearance_pairs", PAIRS_SCHEMA)
 
 
-def live_clearance_pairs_bounded(spark: SparkSession, base: str) -> DataFrame:
-    """Live pairs with the clearance within three hours after the report."""
-    run = LiveRun(spark, base)
-    run_all([start_clearance_pairs_bounded(run)])
-    return read_parquet_output(run, "live_clearance_pairs_bounded", BOUNDED_PAIRS_SCHEMA)
-
-
-def live_clearance_durations(spark: SparkSession, base: str) -> DataFrame:
-    """Time from an accident's first live report to its clearance."""
-    run = LiveRun(spark, base)
-    run_all([start_clearance_durations(run)])
-    return read_clearance_durations(run)
-
-
 def live_traffic_dashboard(spark: SparkSession, base: str) -> DataFrame:
     """The whole live job: accident count, incident counts, accident
     locations and clearance pairs on one feed, then one summary row per city."""

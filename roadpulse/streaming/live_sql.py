@@ -3,7 +3,7 @@ has been consumed (the batch meaning of each running result)."""
 
 from __future__ import annotations
 
-from roadpulse.plans.clearance_reports_sql import durations_sql, pairs_sql
+from roadpulse.plans.clearance_reports_sql import durations_sql, open_accidents_sql, pairs_sql
 from roadpulse.plans.feed_reports_sql import FEED_LINES_CTE
 from roadpulse.plans.incident_reports_sql import LIVE_ACCIDENT_SQL, LIVE_INCIDENT_SQL, label_sql
 
@@ -69,5 +69,7 @@ WHERE rp.ts IS NOT NULL AND cl.ts IS NOT NULL
 
 LIVE_CLEARANCE_DURATIONS_SQL = FEED_LINES_CTE + durations_sql("lp")
 
+LIVE_OPEN_ACCIDENTS_SQL = FEED_LINES_CTE + open_accidents_sql("lp")
+
 INGEST_LIVE_FEED_SQL = FEED_LINES_CTE + """
 SELECT id, city, author_id, created_at, ts, text, location, road, detail, first_landed_at FROM lp"""

@@ -67,17 +67,9 @@ def read_latest(spark: SparkSession, path: str, key: list[str], columns: list[st
             .select(*columns))
 
 
-def read_latest_groups(spark: SparkSession, path: str, group: list[str], columns: list[str],
-                       schema=None) -> DataFrame:
+def read_latest_groups(spark: SparkSession, path: str, group: list[str], schema: str) -> DataFrame:
     """All rows of the newest batch of each ``group`` (a group's rows are
-    replaced as a whole when it changes)."""
-    try:
-        df = spark.read.parquet(path)
-    except Exception as exc:
-        if schema is not None and ("PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc)
-                                   or "UNABLE_TO_INFER_SCHEMA" in str(exc)):
-            return spark.createDataFrame([], schema)
-        raise
-    w = Window.partitionBy(*group)
-    return (df.withColumn("_newest", F.max(BATCH_COL).over(w))
-            .where(F.col(BATCH_COL) == F.col("_newest")).select(*columns))
+    replaced as a whole when it changes; group columns are never null)."""
+    rows = read_snapshot(spark, path, schema)
+    newest = rows.groupBy(*group).agg(F.max(BATCH_COL).alias(BATCH_COL))
+    return rows.join(newest, [*group, BATCH_COL]).drop(BATCH_COL)

@@ -4,12 +4,17 @@ landing order; each run reads a few files per micro-batch."""
 
 from __future__ import annotations
 
+import datetime as dt
+import json
 import os
 import shutil
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
+from roadpulse.operators import episodes as E
+from roadpulse.streaming import clearances as C
 from roadpulse.streaming import ingest as G
 from roadpulse.streaming import live as L
 from tests.conftest import spark_rows
@@ -39,7 +44,9 @@ STARTERS = {
                                                      L.ACCIDENT_COUNT_SCHEMA)),
     "clearance_pairs": (lambda run: [L.start_clearance_pairs(run)],
                         lambda run: L.read_parquet_output(run, "live_clearance_pairs", L.PAIRS_SCHEMA)),
-    "clearance_durations": (lambda run: [L.start_clearance_durations(run)], L.read_clearance_durations),
+    "clearance_durations": (lambda run: [C.start_episodes(run)], lambda run: E.durations(C.read_episodes(run))),
+    "open_accidents": (lambda run: [C.start_episodes(run)], lambda run: E.open_episodes(C.read_episodes(run))),
+    "clearance_pairs_bounded": (lambda run: [C.start_clearance_pairs_bounded(run)], C.read_clearance_pairs_bounded),
     "business_day_counts": (lambda run: [L.start_business_day_counts(run)], L.read_business_day_counts),
     "incident_types": (lambda run: [L.start_incident_types(run)],
                        lambda run: L.S.read_snapshot(run.spark, run.output("live_incident_types"),
@@ -78,43 +85,30 @@ def test_restart_equals_one_run(spark, sf001, landed, tmp_path, name):
     assert len(expected) > 0
 
 
-def test_settled_episodes_leave_state_without_changing_durations(spark, tmp_path, sf001):
-    """Posts made up for the test land in time order over several files; a
-    one-hour horizon settles most episodes early, yet the durations equal a
-    run that keeps everything."""
-    import datetime as dt
-    import json
-    import pandas as pd
-    import pyarrow as pa
-
-    t0 = dt.datetime(2020, 11, 9, 6, 0, 0)
+def test_late_and_far_dated_posts_count_however_the_feed_is_cut(spark, sf001, tmp_path):
+    """Posts made up for the test: one lands 40 days late, one is dated 2099."""
     author = spark.read.parquet(f"{sf001}/accounts.parquet").where("city_code IS NOT NULL").first()["author_id"]
-    posts = []
-    for i in range(120):
-        t = t0 + dt.timedelta(minutes=17 * i)
-        head = "Accident cleared" if i % 3 == 2 else "Accident"
-        road = f"Rt-{i % 4} NB"
-        posts.append({"data": {"id": str(10 ** 15 + i), "author_id": author,
-                               "created_at": t.strftime("%Y-%m-%dT%H:%M:%S.000Z"),
-                               "text": f"{head} in #Elm on {road} at Exit 9 #traffic",
-                               "entities": {"hashtags": [{"start": 0, "end": 3, "tag": "Elm"}]}}})
+    texts = [("2020-11-09T06:00:00Z", "Accident in #Elm on Rt-1 NB at Exit 9"),
+             ("2099-01-01T00:00:00Z", "Accident in #Elm on Rt-1 NB at Exit 9"),
+             ("2020-12-20T06:00:00Z", "Accident in #Elm on Rt-1 NB at Exit 9"),
+             ("2020-11-09T06:30:00Z", "Accident cleared in #Elm on Rt-1 NB at Exit 9")]
+    schema = pq.read_schema(os.path.join(sf001, "feed_lines.parquet"))
     src = tmp_path / "src"
     src.mkdir()
-    schema = pq.read_schema(os.path.join(sf001, "feed_lines.parquet"))
-    for f in range(6):
-        chunk = posts[f * 20:(f + 1) * 20]
-        landed = pd.Timestamp(t0 + dt.timedelta(hours=6 * (f + 1)), tz="UTC")
-        df = pd.DataFrame({"file_name": f"f{f}", "line_no": range(1, len(chunk) + 1),
-                           "landed_at": landed, "msg_key": author,
-                           "payload": [json.dumps(p) for p in chunk]})
-        path = str(src / f"feed-{f:03d}.parquet")
-        pq.write_table(pa.Table.from_pandas(df, schema=schema, preserve_index=False), path)
-        os.utime(path, (1_600_000_000 + f, 1_600_000_000 + f))
-    results = []
-    for horizon in (3600, L.DURATION_HORIZON_SECONDS):
-        run = L.LiveRun(spark, sf001, source=str(src), work=str(tmp_path / f"w{horizon}"),
-                        max_files_per_trigger=1)
-        L.run_all([L.start_clearance_durations(run, horizon_seconds=horizon)])
-        results.append(spark_rows(L.read_clearance_durations(run)))
-    assert results[0] == results[1]
-    assert len(results[0]) > 20
+    for i, (created, text) in enumerate(texts):
+        post = {"data": {"id": str(i), "author_id": author, "created_at": created, "text": text,
+                         "entities": {"hashtags": [{"start": 0, "end": 3, "tag": "Elm"}]}}}
+        row = {"file_name": f"f{i}", "line_no": 1, "landed_at": dt.datetime(2020, 12, 20, i, tzinfo=dt.timezone.utc),
+               "msg_key": author, "payload": json.dumps(post)}
+        pq.write_table(pa.Table.from_pylist([row], schema=schema), str(src / f"feed-{i}.parquet"))
+        os.utime(src / f"feed-{i}.parquet", (1_600_000_000 + i, 1_600_000_000 + i))
+    for files in (1, 4):
+        run = L.LiveRun(spark, sf001, source=str(src), work=str(tmp_path / f"work{files}"), max_files_per_trigger=files)
+        L.run_all([C.start_episodes(run), C.start_clearance_pairs_bounded(run)])
+        spans = E.durations(C.read_episodes(run)).collect()
+        assert sorted((r["opened"].isoformat()[:10], r["seconds"]) for r in spans) == [
+            ("2020-11-09", 1800), ("2020-12-20", None)]
+        still_open = E.open_episodes(C.read_episodes(run)).collect()
+        assert [(r["last_seen"].year, r["n_posts"]) for r in still_open] == [(2099, 2)]
+        pairs = C.read_clearance_pairs_bounded(run).collect()
+        assert [(r["report_id"], r["clearance_id"]) for r in pairs] == [("0", "3")]
