@@ -8,11 +8,12 @@ the post template.  Durations come from clearance episodes
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from roadpulse.functions import rules as R
 from roadpulse.functions.roads import pairing_road, template_road
+from roadpulse.functions.timefmt import DAY
 from roadpulse.operators import episodes as E
 from roadpulse.sources.archive import city_posts, once_per_id
 
@@ -103,3 +104,25 @@ def clearance_duration_quantiles(spark: SparkSession, base: str) -> DataFrame:
     return (d.groupBy("city").agg(F.count(F.lit(1)).alias("n"), q.alias("q"))
             .select("city", "n", F.col("q")[0].cast("bigint").alias("p50"),
                     F.col("q")[1].cast("bigint").alias("p90")))
+
+
+def peak_open_accidents(spark: SparkSession, base: str) -> DataFrame:
+    """Most accidents open at once per city and UTC day, and the first second of that peak.
+
+    An accident is open from its first report until just before its
+    clearance; accidents never cleared are left out.
+    """
+    spans = E.durations(archive_episodes(spark, base)).where(F.col("seconds") > 0).select(
+        "city", F.unix_seconds("opened").alias("start"), F.unix_seconds("cleared").alias("end"))
+    daily = spans.select("*", F.explode(F.sequence(
+        F.floor(F.col("start") / DAY), F.floor((F.col("end") - 1) / DAY))).alias("day"))
+    opens = F.struct(F.greatest("start", F.col("day") * DAY).alias("at"), F.lit(1).alias("change"))
+    closes = F.struct(F.col("end").alias("at"), F.lit(-1).alias("change"))
+    changes = (daily.select("city", "day", F.inline(F.array(opens, closes)))
+               .where(F.col("at") < (F.col("day") + 1) * DAY)
+               .groupBy("city", "day", "at").agg(F.sum("change").alias("change")))
+    so_far = Window.partitionBy("city", "day").orderBy("at")
+    peak = (changes.withColumn("n", F.sum("change").over(so_far)).groupBy("city", "day")
+            .agg(F.max("n").alias("peak"), F.min_by("at", F.struct(-F.col("n"), "at")).alias("at")))
+    return peak.select("city", F.date_from_unix_date(F.col("day").cast("int")).alias("date"), "peak",
+                       F.timestamp_seconds("at").alias("peak_at"))

@@ -79,3 +79,14 @@ CITY_CLEARANCE_STATS_SQL = ARCHIVE_POSTS_CTE + episodes_sql("t") + """
 SELECT city, count(*) AS cleared, avg(epoch(cleared) - epoch(opened)) AS mean_seconds,
        CAST(max(epoch(cleared) - epoch(opened)) AS BIGINT) AS max_seconds
 FROM ep WHERE n_acc > 0 AND cleared IS NOT NULL GROUP BY city"""
+
+PEAK_OPEN_ACCIDENTS_SQL = ARCHIVE_POSTS_CTE + episodes_sql("t") + """,
+span AS (SELECT city, opened, cleared FROM ep WHERE n_acc > 0 AND cleared > opened),
+moment AS (
+  SELECT city, opened AS instant FROM span
+  UNION SELECT city, UNNEST(generate_series(CAST(date_trunc('day', opened) AS TIMESTAMP),
+                                            cleared - INTERVAL 1 SECOND, INTERVAL 1 DAY)) FROM span),
+n AS (SELECT m.city, m.instant, count(*) AS n FROM moment m
+      JOIN span s ON s.city = m.city AND s.opened <= m.instant AND s.cleared > m.instant GROUP BY ALL)
+SELECT city, CAST(instant AS DATE) AS date, n AS peak, instant AS peak_at FROM n
+QUALIFY row_number() OVER (PARTITION BY city, CAST(instant AS DATE) ORDER BY n DESC, instant) = 1"""

@@ -3,6 +3,7 @@ has been consumed (the batch meaning of each running result)."""
 
 from __future__ import annotations
 
+from roadpulse.plans.accident_reports_sql import ARCHIVE_POSTS_CTE, BATCH_ACCIDENT_SQL
 from roadpulse.plans.clearance_reports_sql import durations_sql, open_accidents_sql, pairs_sql
 from roadpulse.plans.feed_reports_sql import FEED_LINES_CTE
 from roadpulse.plans.incident_reports_sql import LIVE_ACCIDENT_SQL, LIVE_INCIDENT_SQL, label_sql
@@ -73,3 +74,12 @@ LIVE_OPEN_ACCIDENTS_SQL = FEED_LINES_CTE + open_accidents_sql("lp")
 
 INGEST_LIVE_FEED_SQL = FEED_LINES_CTE + """
 SELECT id, city, author_id, created_at, ts, text, location, road, detail, first_landed_at FROM lp"""
+
+LIVE_HOTSPOT_ALERTS_SQL = FEED_LINES_CTE + """,
+archived AS (""" + ARCHIVE_POSTS_CTE + """ SELECT DISTINCT city, location, road, detail FROM t
+             WHERE location IS NOT NULL AND """ + BATCH_ACCIDENT_SQL + """),
+ranked AS (SELECT city, location, count(*) AS archived_accidents,
+                  row_number() OVER (PARTITION BY city ORDER BY count(*) DESC, location) AS hotspot_rank
+           FROM archived GROUP BY city, location)
+SELECT id, lp.city, lp.location, created_at, CAST(hotspot_rank AS INTEGER) AS hotspot_rank, archived_accidents
+FROM lp JOIN ranked USING (city, location) WHERE hotspot_rank <= 5 AND """ + LIVE_ACCIDENT_SQL

@@ -44,6 +44,7 @@ CASES = {
     "clearance_durations": (C.clearance_durations, CS.CLEARANCE_DURATIONS_SQL),
     "open_accidents": (C.open_accidents, CS.OPEN_ACCIDENTS_SQL),
     "orphan_clearances": (C.orphan_clearances, CS.ORPHAN_CLEARANCES_SQL),
+    "peak_open_accidents": (C.peak_open_accidents, CS.PEAK_OPEN_ACCIDENTS_SQL),
     "city_clearance_stats": (C.city_clearance_stats, CS.CITY_CLEARANCE_STATS_SQL),
 }
 

@@ -3,9 +3,11 @@ bounds, exact counts and held-out accuracy."""
 
 from __future__ import annotations
 
+import datetime as dt
 import math
 import os
 import random
+from collections import Counter
 
 from pyspark.sql import functions as F
 
@@ -16,7 +18,8 @@ from roadpulse.plans import incremental as N
 from roadpulse.plans import ingest as IG
 from roadpulse.plans import accident_reports_sql as AS
 from roadpulse.plans.common import batch_accident_posts
-from roadpulse.plans.models import train_label_model
+from roadpulse.plans.models import (accident_volume_forecast_backtest, incident_label_model_metrics,
+                                    train_label_model)
 from roadpulse.sources.archive import posts
 from roadpulse.streaming import live as L
 from tests.builders import message, write_dataset
@@ -137,3 +140,33 @@ def test_label_model_beats_rules_on_held_out_posts(spark, tmp_path):
     assert metrics["model_accuracy"] >= 0.85
     assert metrics["model_accuracy"] >= metrics["rule_accuracy"]
     assert os.path.isdir(str(tmp_path / "model" / "model"))
+
+
+def test_label_metrics_are_one_row_even_with_few_labels(spark, sf001, odd):
+    for base in (sf001, odd):
+        row, = incident_label_model_metrics(spark, base).collect()
+        assert 0 <= row["held_out"] <= row["labelled"]
+        assert (row["rule_accuracy"] is None) == (row["held_out"] == 0)
+
+
+def test_backtest_errors_match_a_plain_count(spark, sf001):
+    rows = batch_accident_posts(spark, sf001).where("ts IS NOT NULL").select("city", F.unix_seconds("ts").alias("s")).collect()
+    seen = Counter((r["city"], r["s"] // 86400, r["s"] % 86400 // 3600) for r in rows)
+    cities = {r[0] for r in spark.read.parquet(f"{sf001}/accounts.parquet").select("city_code").collect()} - {None}
+    start = (dt.date(2020, 11, 2) - dt.date(1970, 1, 1)).days
+    want = {}
+    for pct in range(0, 101, 10):
+        errors = []
+        for city in cities:
+            for h in range(24):
+                past = [seen[city, start + d, h] for d in range(14)]
+                for d in range(7):
+                    forecast = (pct * sum(past) / 14 + (100 - pct) * (past[d] + past[d + 7]) / 2) / 100
+                    errors.append(forecast - seen[city, start + 14 + d, h])
+        want[pct] = (len(errors), sum(map(abs, errors)) / len(errors), math.sqrt(sum(e * e for e in errors) / len(errors)))
+    got = {r["hour_pct"]: r for r in accident_volume_forecast_backtest(spark, sf001).collect()}
+    assert got.keys() == want.keys()
+    for pct, (n, mae, rmse) in want.items():
+        assert got[pct]["n"] == n
+        assert math.isclose(got[pct]["mae"], mae) and math.isclose(got[pct]["rmse"], rmse)
+    assert [p for p, r in got.items() if r["chosen"]] == [min(want, key=lambda p: (want[p][2], -p))]

@@ -14,6 +14,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from roadpulse.operators import episodes as E
+from roadpulse.streaming import alerts as A
 from roadpulse.streaming import clearances as C
 from roadpulse.streaming import ingest as G
 from roadpulse.streaming import live as L
@@ -47,6 +48,8 @@ STARTERS = {
     "clearance_durations": (lambda run: [C.start_episodes(run)], lambda run: E.durations(C.read_episodes(run))),
     "open_accidents": (lambda run: [C.start_episodes(run)], lambda run: E.open_episodes(C.read_episodes(run))),
     "clearance_pairs_bounded": (lambda run: [C.start_clearance_pairs_bounded(run)], C.read_clearance_pairs_bounded),
+    "hotspot_alerts": (lambda run: [A.start_hotspot_alerts(run)],
+                       lambda run: L.read_parquet_output(run, "live_hotspot_alerts", A.ALERT_SCHEMA)),
     "business_day_counts": (lambda run: [L.start_business_day_counts(run)], L.read_business_day_counts),
     "incident_types": (lambda run: [L.start_incident_types(run)],
                        lambda run: L.S.read_snapshot(run.spark, run.output("live_incident_types"),
