@@ -33,19 +33,31 @@ def read_json_pages(spark: SparkSession, path: str) -> DataFrame:
 
 
 def _as_feed_lines(files: DataFrame) -> DataFrame:
-    """Numbered lines of whole files (a landed file holds some 30 lines)."""
-    text = F.regexp_replace("value", r"\r?\n\z", "")
-    return files.select(
-        F.col("_metadata.file_path").alias("file_name"),
+    """Numbered lines of whole files (a landed file holds some 30 lines).
+
+    Only a newline ends a line, and everything before it is kept as it is.  A
+    file in a folder ``file_name=<name>`` goes by that name, any other by its
+    path.
+    """
+    name = F.col("file_name" if "file_name" in files.columns else "_metadata.file_path")
+    text = F.regexp_replace("value", r"\n\z", "")
+    return files.where(F.length("value") > 0).select(
+        name.alias("file_name"),
         F.col("_metadata.file_modification_time").alias("landed_at"),
-        F.posexplode(F.split(text, r"\r?\n")).alias("place", "payload")).select(
+        F.posexplode(F.split(text, "\n")).alias("place", "payload")).select(
         "file_name", (F.col("place") + 1).alias("line_no"), "landed_at",
         F.lit(None).cast("string").alias("msg_key"), "payload")
 
 
-def read_json_feed(spark: SparkSession, path: str) -> DataFrame:
-    """Landed JSON-lines feed files as ``feed_lines`` rows (batch)."""
-    return _as_feed_lines(spark.read.text(path, wholetext=True))
+def read_json_feed(spark: SparkSession, path: str, named_folders: bool = False) -> DataFrame:
+    """Landed JSON-lines feed files as ``feed_lines`` rows (batch).
+
+    With ``named_folders`` every file lies in a folder ``file_name=<name>``.
+    """
+    reader = spark.read
+    if named_folders:
+        reader = reader.schema("value string, file_name string")
+    return _as_feed_lines(reader.text(path, wholetext=True))
 
 
 def stream_json_feed(spark: SparkSession, folder: str, max_files_per_trigger: int | None = None) -> DataFrame:

@@ -4,8 +4,9 @@ Every job reads newly landed feed files as a stream, parses each line with the
 declared envelope schema, routes posts to cities by author and keeps each
 post id once (streaming de-duplication), then:
 
-* running totals and leaderboards aggregate in complete mode and refresh a
+* small totals and leaderboards aggregate in complete mode and refresh a
   snapshot table after every micro-batch (state: one row per group);
+* counts per headline or location write only the rows that changed;
 * report/clearance pairs join two branches of the stream in append mode
   (``streaming.clearances`` has the pairs within three hours and the
   durations);
@@ -19,6 +20,7 @@ and return the resulting table.
 
 from __future__ import annotations
 
+import time
 from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -36,6 +38,9 @@ from roadpulse.sources.accounts import cities, city_accounts
 from roadpulse.sources.json_files import stream_json_feed
 from roadpulse.streaming import sinks as S
 
+# How often a run looks for failed queries and for its time limit.
+POLL_SECONDS = 0.5
+
 
 @dataclass
 class LiveRun:
@@ -107,10 +112,27 @@ def start_console(run: LiveRun, df: DataFrame, name: str, mode: str, rows: int =
             .option("checkpointLocation", run.checkpoint(name)).trigger(**run.trigger).start())
 
 
-def run_all(queries: list[StreamingQuery]) -> None:
-    """Wait until every query has consumed the available input."""
-    for q in queries:
-        q.awaitTermination()
+def run_all(queries: list[StreamingQuery], seconds: float | None = None) -> None:
+    """Wait until every query has ended, at most ``seconds``.
+
+    When the time is up, or as soon as any query fails, all of them are
+    stopped; a failure is raised.  Stopped queries resume from their
+    checkpoints in the next run.
+    """
+    end = None if seconds is None else time.monotonic() + seconds
+    try:
+        while True:
+            active = [q for q in queries if q.isActive]
+            failed = next((q for q in queries if q.exception() is not None), None)
+            if failed is not None:
+                raise failed.exception()
+            left = POLL_SECONDS if end is None else min(POLL_SECONDS, end - time.monotonic())
+            if not active or left <= 0:
+                return
+            active[0].awaitTermination(left)
+    finally:
+        for q in queries:
+            q.stop()
 
 
 # ---------------------------------------------------------------- running totals
@@ -158,12 +180,22 @@ def start_incident_counts(run: LiveRun, name: str = "live_incident_counts") -> S
     counts = (run.posts(R.live_incident("text"), ["city", R.headline("text").alias("headline")])
               .groupBy("city", "headline")
               .agg(F.count(F.lit(1)).alias("n")))
-    return run.start(counts, name, "complete", foreach=S.snapshot_writer(run.output(name)))
+    return run.start(counts, name, "update", foreach=S.update_log_writer(run.output(name)))
+
+
+def read_incident_counts(run: LiveRun, name: str = "live_incident_counts") -> DataFrame:
+    return S.read_latest(run.spark, run.output(name), ["city", "headline"], ["city", "headline", "n"],
+                         INCIDENT_COUNTS_SCHEMA)
 
 
 def start_accident_locations(run: LiveRun, name: str = "live_accident_locations") -> StreamingQuery:
-    return run.start(_accident_location_counts(run), name, "complete",
-                     foreach=S.snapshot_writer(run.output(name)))
+    return run.start(_accident_location_counts(run), name, "update",
+                     foreach=S.update_log_writer(run.output(name)))
+
+
+def read_accident_locations(run: LiveRun, name: str = "live_accident_locations") -> DataFrame:
+    return S.read_latest(run.spark, run.output(name), ["city", "location"], ["city", "location", "n"],
+                         ACCIDENT_LOCATIONS_SCHEMA)
 
 
 def start_top_locations(run: LiveRun, name: str = "live_top_locations", k: int = 5) -> StreamingQuery:
@@ -288,11 +320,6 @@ live_accident_count = _snapshot_job(start_accident_count, ACCIDENT_COUNT_SCHEMA,
 live_accident_count.__doc__ = "Running count of live accident posts per city (every city gets a row)."
 live_city_ranking = _snapshot_job(start_city_ranking, CITY_RANKING_SCHEMA, "live_city_ranking")
 live_city_ranking.__doc__ = "Cities ranked by their running count of live accident posts."
-live_incident_counts = _snapshot_job(start_incident_counts, INCIDENT_COUNTS_SCHEMA, "live_incident_counts")
-live_incident_counts.__doc__ = "Running count of live incident posts per city and headline."
-live_accident_locations = _snapshot_job(start_accident_locations, ACCIDENT_LOCATIONS_SCHEMA,
-                                        "live_accident_locations")
-live_accident_locations.__doc__ = "Running count of live accident posts per city and location."
 live_top_locations = _snapshot_job(start_top_locations, TOP_LOCATIONS_SCHEMA, "live_top_locations")
 live_top_locations.__doc__ = "Five locations with the most live accident posts per city."
 live_incident_types = _snapshot_job(start_incident_types, INCIDENT_TYPES_SCHEMA, "live_incident_types")
@@ -307,6 +334,20 @@ live_sliding_accident_rate = _snapshot_job(start_sliding_accident_rate, WINDOW_C
 live_sliding_accident_rate.__doc__ = "Live accident posts per city in one-hour windows sliding by 15 minutes."
 
 
+def live_incident_counts(spark: SparkSession, base: str) -> DataFrame:
+    """Running count of live incident posts per city and headline."""
+    run = LiveRun(spark, base)
+    run_all([start_incident_counts(run)])
+    return read_incident_counts(run)
+
+
+def live_accident_locations(spark: SparkSession, base: str) -> DataFrame:
+    """Running count of live accident posts per city and location."""
+    run = LiveRun(spark, base)
+    run_all([start_accident_locations(run)])
+    return read_accident_locations(run)
+
+
 def live_business_day_counts(spark: SparkSession, base: str) -> DataFrame:
     """Live accident posts per city and local day during local business hours."""
     run = LiveRun(spark, base)
@@ -328,9 +369,9 @@ def live_traffic_dashboard(spark: SparkSession, base: str) -> DataFrame:
     run_all([start_accident_count(run), start_incident_counts(run),
              start_accident_locations(run), start_clearance_pairs(run)])
     acc = S.read_snapshot(spark, run.output("live_accident_count"), ACCIDENT_COUNT_SCHEMA)
-    inc = (S.read_snapshot(spark, run.output("live_incident_counts"), INCIDENT_COUNTS_SCHEMA)
+    inc = (read_incident_counts(run)
            .groupBy("city").agg(F.sum("n").cast("bigint").alias("incident_posts")))
-    loc = (S.read_snapshot(spark, run.output("live_accident_locations"), ACCIDENT_LOCATIONS_SCHEMA)
+    loc = (read_accident_locations(run)
            .groupBy("city").agg(F.count(F.lit(1)).alias("accident_locations")))
     pairs = (read_parquet_output(run, "live_clearance_pairs", PAIRS_SCHEMA)
              .groupBy("city").agg(F.count(F.lit(1)).alias("clearance_pairs")))

@@ -6,7 +6,7 @@ from __future__ import annotations
 from roadpulse.plans.accident_reports_sql import ARCHIVE_POSTS_CTE, BATCH_ACCIDENT_SQL
 from roadpulse.plans.clearance_reports_sql import durations_sql, open_accidents_sql, pairs_sql
 from roadpulse.plans.feed_reports_sql import FEED_LINES_CTE
-from roadpulse.plans.incident_reports_sql import LIVE_ACCIDENT_SQL, LIVE_INCIDENT_SQL, label_sql
+from roadpulse.plans.incident_reports_sql import CLEARANCE_SQL, LIVE_ACCIDENT_SQL, LIVE_INCIDENT_SQL, label_sql
 
 LIVE_ACCIDENT_COUNT_SQL = FEED_LINES_CTE + """,
 c AS (SELECT city, count(*) AS n FROM lp WHERE """ + LIVE_ACCIDENT_SQL + """ GROUP BY city)
@@ -83,3 +83,14 @@ ranked AS (SELECT city, location, count(*) AS archived_accidents,
            FROM archived GROUP BY city, location)
 SELECT id, lp.city, lp.location, created_at, CAST(hotspot_rank AS INTEGER) AS hotspot_rank, archived_accidents
 FROM lp JOIN ranked USING (city, location) WHERE hotspot_rank <= 5 AND """ + LIVE_ACCIDENT_SQL
+
+LIVE_SHIFT_SUMMARY_SQL = FEED_LINES_CTE + """,
+f AS (SELECT city, location, """ + LIVE_ACCIDENT_SQL + """ AS accident, """ + LIVE_INCIDENT_SQL + """ AS incident,
+             """ + CLEARANCE_SQL + """ AS clearance FROM lp),
+s AS (SELECT cities.city, count(*) FILTER (accident) AS accidents, count(*) FILTER (incident) AS incidents,
+             count(*) FILTER (clearance) AS clearances
+      FROM cities LEFT JOIN f ON f.city = cities.city GROUP BY cities.city),
+w AS (SELECT city, location FROM f WHERE accident AND location IS NOT NULL GROUP BY city, location
+      QUALIFY row_number() OVER (PARTITION BY city ORDER BY count(*) DESC, location) = 1)
+SELECT s.*, CAST(rank() OVER (ORDER BY accidents DESC) AS INTEGER) AS accident_rank, w.location AS top_location
+FROM s LEFT JOIN w ON w.city = s.city"""

@@ -43,6 +43,8 @@ STARTERS = {
     "accident_count": (lambda run: [L.start_accident_count(run)],
                        lambda run: L.S.read_snapshot(run.spark, run.output("live_accident_count"),
                                                      L.ACCIDENT_COUNT_SCHEMA)),
+    "incident_counts": (lambda run: [L.start_incident_counts(run)], L.read_incident_counts),
+    "accident_locations": (lambda run: [L.start_accident_locations(run)], L.read_accident_locations),
     "clearance_pairs": (lambda run: [L.start_clearance_pairs(run)],
                         lambda run: L.read_parquet_output(run, "live_clearance_pairs", L.PAIRS_SCHEMA)),
     "clearance_durations": (lambda run: [C.start_episodes(run)], lambda run: E.durations(C.read_episodes(run))),
