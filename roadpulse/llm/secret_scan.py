@@ -67,16 +67,17 @@ def located(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") ->
 def linked_parts(found: DataFrame) -> DataFrame:
     """Weak identifiers and secrets whose complement stands within ``SCOPE``.
 
-    Parts meet by document and by cell of ``SCOPE`` characters (a part also
-    visits the neighbouring cells), so a document full of parts is compared
-    cell by cell.
+    Parts meet by document and by cell of ``SCOPE`` characters.  A part stands
+    in every cell it touches, and a weak one also visits a cell on either side,
+    so parts of any length meet and a document full of them is compared cell
+    by cell.
     """
     parts = found.select("id", F.explode("parts").alias("p")).select("id", "p.*")
-    parts = parts.withColumn("cell", F.floor(F.col("start") / SCOPE))
+    first, last = F.floor(F.col("start") / SCOPE), F.floor(F.col("end") / SCOPE)
     weak = (parts.filter(F.col("kind").isin("identifier", "secret"))
-            .withColumn("cell", F.explode(F.array(F.col("cell") - 1, F.col("cell"), F.col("cell") + 1))))
-    other = parts.select(F.col("id").alias("other_id"), F.col("cell").alias("other_cell"), F.col("kind").alias("other"),
-                         F.col("start").alias("other_start"), F.col("end").alias("other_end"))
+            .withColumn("cell", F.explode(F.sequence(first - 1, last + 1))))
+    other = parts.select(F.col("id").alias("other_id"), F.explode(F.sequence(first, last)).alias("other_cell"),
+                         F.col("kind").alias("other"), F.col("start").alias("other_start"), F.col("end").alias("other_end"))
     complement = (((F.col("kind") == "identifier") & F.col("other").isin("secret", "known secret"))
                   | ((F.col("kind") == "secret") & F.col("other").isin("identifier", "known identifier", "endpoint")))
     near = (F.col("other_start") < F.col("end") + SCOPE) & (F.col("start") < F.col("other_end") + SCOPE)
