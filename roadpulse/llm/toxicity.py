@@ -11,39 +11,49 @@ strongest words per character and in total, since one insult in a long text is e
 logistic curve over these turns them into a score; it is fitted on labelled
 documents that the models did not count.
 
-N-gram counts cover every labelled training document and are aggregated by
-Spark.  The models keep the ``MAX_GRAMS`` most frequent n-grams.  A text
-without words has the score of the average document; without labels of both
-classes every score is 0.
+N-gram counts cover every labelled training document; Spark aggregates them and
+all terms of the models.  Every task holds the ``MAX_GRAMS`` most frequent
+n-grams.  If there are more, words with an n-gram that is not held are looked
+up by a join, so scores do not depend on how many are held.  A text without
+words has the score of the average document; without labels of both classes
+every score is 0.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark import Broadcast
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from roadpulse.llm.letter_grams import BITS, find_sorted, letter_grams
-from roadpulse.llm.tables import HELD_OUT_BUCKET, training_bucket
+from roadpulse.llm.tables import HELD_OUT_BUCKET, staged, training_bucket
 from roadpulse.llm.word_codes import PUNCTUATION, text_blocks, text_pieces
 
 ORDER = 5
 DISCOUNT = 0.75
-MAX_GRAMS = 1_000_000
+MAX_GRAMS = 1_000_000     # n-grams that every task holds
 STRONGEST = 3             # words that describe a document besides its mean
 FIT_BUCKET = 4            # training bucket the curve is fitted on
 MAX_FIT_ROWS = 20_000     # labelled documents for the curve
 
 
-class ToxicityModel(NamedTuple):
+class HeldGrams(NamedTuple):
     grams: np.ndarray      # sorted
     evidence: np.ndarray   # log-likelihood difference of each
-    contexts: np.ndarray   # sorted
+    contexts: np.ndarray   # sorted; only if all n-grams are held
     backoff: np.ndarray    # difference for characters unseen after each
+    complete: bool         # whether all n-grams are held
+
+
+class ToxicityModel(NamedTuple):
+    held: Broadcast        # HeldGrams
+    evidence: DataFrame    # of every n-gram
+    backoff: DataFrame     # of every context
     curve: np.ndarray      # intercept and weights
     scale: np.ndarray      # mean and deviation of the descriptions
 
@@ -61,52 +71,92 @@ def _gram_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                                                          for t in times)], ["gram", "toxic", "ordinary"])
 
 
-def _totals(keys: np.ndarray, *values: np.ndarray) -> tuple[np.ndarray, ...]:
-    """Distinct keys, the place of each row's key, and sums of the values."""
-    distinct, place = np.unique(keys, return_inverse=True)
-    return distinct, place, *(np.bincount(place, v, len(distinct)) for v in values)
+def _ending(gram: str, size: int) -> Column:
+    """The last ``size`` characters of an n-gram."""
+    return F.col(gram).bitwiseAND(F.lit((1 << (BITS * size)) - 1))
+
+
+def _context(gram: str) -> Column:
+    """An n-gram without its last character."""
+    return F.shiftright(gram, BITS)
 
 
-def _shared_model(grams: np.ndarray) -> np.ndarray:
-    """Probability of each n-gram's last character in the lower-order model.
+def _shared_model(counted: DataFrame) -> DataFrame:
+    """``ending`` and ``chance``: the lower-order model's probability of the last character of each.
 
     Lower orders count in how many places a shorter n-gram was seen, not how
     often, and blend with the next shorter one.
     """
-    chance = np.full(len(grams), 1.0 / len(np.unique(grams & ((1 << BITS) - 1))))
-    for order in range(1, ORDER):
-        short = grams & ((1 << (BITS * order)) - 1)
-        distinct, place, seen = _totals(short, np.ones(len(grams)))
-        _, context, total, kinds = _totals(distinct >> BITS, seen, np.ones(len(distinct)))
-        own = np.maximum(seen - DISCOUNT, 0) / total[context]
-        chance = own[place] + (DISCOUNT * kinds / total)[context][place] * chance
+    sizes = F.explode(F.array(*[F.struct(F.lit(n).alias("size"), _ending("gram", n).alias("ending")) for n in range(1, ORDER)]))
+    seen = counted.select(sizes.alias("e")).groupBy("e.size", "e.ending").agg(F.count("*").alias("seen"))
+    seen = seen.withColumn("context", _context("ending"))
+    after = seen.groupBy("size", "context").agg(F.sum("seen").alias("total"), F.count("*").alias("kinds"))
+    terms = staged(seen.join(after, ["size", "context"]).select(
+        "size", "ending", "kinds", (F.greatest(F.col("seen") - DISCOUNT, F.lit(0.0)) / F.col("total")).alias("own"),
+        (DISCOUNT * F.col("kinds") / F.col("total")).alias("rest")), "lower-orders")
+    chance = terms.filter("size = 1").select("ending", (F.col("own") + F.col("rest") / F.col("kinds")).alias("chance"))
+    for size in range(2, ORDER):
+        shorter = chance.select(F.col("ending").alias("shorter"), F.col("chance").alias("blend"))
+        chance = (terms.filter(F.col("size") == size).withColumn("shorter", _ending("ending", size - 1)).join(shorter, "shorter")
+                  .select("ending", (F.col("own") + F.col("rest") * F.col("blend")).alias("chance")))
     return chance
 
 
-def _evidence(grams: np.ndarray, counts: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def _evidence(counted: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Log-likelihood differences of n-grams, and of unseen characters by context."""
-    shared = _shared_model(grams)
-    logs, rest = [], []
-    for count in counts:
-        contexts, place, total, kinds = _totals(grams >> BITS, count, (count > 0).astype(float))
-        left = np.where(total > 0, DISCOUNT * kinds / np.maximum(total, 1), 1.0)
-        own = np.maximum(count - DISCOUNT, 0) / np.maximum(total, 1)[place]
-        logs.append(np.log(own + left[place] * shared))
-        rest.append(np.log(left))
-    return (logs[0] - logs[1]).astype(np.float32), contexts, (rest[0] - rest[1]).astype(np.float32)
-
-
-def _descriptions(model: ToxicityModel, texts: pa.Array) -> np.ndarray:
-    """Mean difference per character and the strongest words' differences, per text."""
+    kinds = ("toxic", "ordinary")
+    left = lambda kind: F.when(F.sum(kind) > 0, DISCOUNT * F.count_if(F.col(kind) > 0) / F.sum(kind)).otherwise(1.0)
+    contexts = staged(counted.groupBy(_context("gram").alias("context")).agg(
+        *[F.greatest(F.sum(k), F.lit(1)).alias(f"{k}_total") for k in kinds], *[left(k).alias(f"{k}_left") for k in kinds]), "contexts")
+    log = lambda kind: F.log(F.greatest(F.col(kind) - DISCOUNT, F.lit(0.0)) / F.col(f"{kind}_total") + F.col(f"{kind}_left") * F.col("chance"))
+    grams = (counted.withColumn("context", _context("gram")).withColumn("ending", _ending("gram", ORDER - 1))
+             .join(contexts, "context").join(_shared_model(counted), "ending")
+             .select("gram", (F.col("toxic") + F.col("ordinary")).alias("times"), (log("toxic") - log("ordinary")).cast("float").alias("evidence")))
+    return staged(grams, "evidence"), contexts.select(
+        "context", (F.log("toxic_left") - F.log("ordinary_left")).cast("float").alias("backoff"))
+
+
+def _hold(evidence: DataFrame, backoff: DataFrame, size: int) -> HeldGrams:
+    """The most frequent n-grams, and all contexts if no n-gram is left out."""
+    complete = size <= MAX_GRAMS
+    chosen = evidence if complete else evidence.orderBy(F.desc("times"), "gram").limit(MAX_GRAMS)
+    grams = chosen.select("gram", "evidence").toArrow().sort_by("gram")
+    contexts = (backoff if complete else backoff.limit(0)).toArrow().sort_by("context")
+    return HeldGrams(*(t[c].to_numpy() for t in (grams, contexts) for c in t.column_names), complete)
+
+
+class _Words(NamedTuple):
+    """Distinct words of some texts, valued by the n-grams held."""
+    codes: np.ndarray
+    value: np.ndarray
+    size: np.ndarray     # n-grams
+    order: np.ndarray    # numbers of the words in text order
+    bounds: np.ndarray   # text i has order[bounds[i]:bounds[i + 1]]
+    missing: np.ndarray  # n-grams to look up
+    owner: np.ndarray    # number of the word of each
+
+
+def _words(held: HeldGrams, texts: pa.Array) -> _Words:
     codes, text, order, bounds = text_pieces(texts, separator=PUNCTUATION)
     grams, owner = letter_grams([text(i) for i in range(len(codes))], ORDER, ORDER - 1)
-    at, known = find_sorted(model.grams, grams)
-    context, seen = find_sorted(model.contexts, grams >> BITS)
-    value = np.where(known, model.evidence[at], np.where(seen, model.backoff[context], 0.0))
-    total, length = np.bincount(owner, value, len(codes)), np.bincount(owner, minlength=len(codes))
-    word, size = total[order], length[order]
+    at, known = find_sorted(held.grams, grams)
+    value = np.zeros(len(grams))
+    value[known] = held.evidence[at[known]]
+    if held.complete:
+        context, seen = find_sorted(held.contexts, grams >> BITS)
+        unseen = ~known & seen
+        value[unseen] = held.backoff[context[unseen]]
+        known[:] = True
+    return _Words(codes, np.bincount(owner, value, len(codes)), np.bincount(owner, minlength=len(codes)), order, bounds,
+                  grams[~known], owner[~known])
+
+
+def _descriptions(held: HeldGrams, texts: pa.Array) -> np.ndarray:
+    """Mean difference per character and the strongest words' differences, per text."""
+    words = _words(held, texts)
+    word, size = words.value[words.order], words.size[words.order]
     rows = np.zeros((len(texts), 1 + 2 * STRONGEST))
-    for i, (begin, end) in enumerate(zip(bounds[:-1], bounds[1:])):
+    for i, (begin, end) in enumerate(zip(words.bounds[:-1], words.bounds[1:])):
         if begin < end:
             own = word[begin:end]
             rate = own / size[begin:end]
@@ -136,73 +186,148 @@ def learn_toxicity(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", t
     bucket = training_bucket("id")
     rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     counting = known.filter(~bucket.isin(HELD_OUT_BUCKET, FIT_BUCKET))
-    counted = (rows.join(counting.hint("merge"), "id").select("text", "toxic")
-               .mapInArrow(_gram_counts, "gram bigint, toxic bigint, ordinary bigint")
-               .groupBy("gram").agg(F.sum("toxic").alias("toxic"), F.sum("ordinary").alias("ordinary"))
-               .orderBy(F.desc(F.col("toxic") + F.col("ordinary")), "gram").limit(MAX_GRAMS).toArrow().sort_by("gram"))
-    counts = [counted[c].to_numpy().astype(float) for c in ("toxic", "ordinary")]
-    if not all(c.sum() for c in counts):
+    counted = staged(rows.join(counting.hint("merge"), "id").select("text", "toxic")
+                     .mapInArrow(_gram_counts, "gram bigint, toxic bigint, ordinary bigint")
+                     .groupBy("gram").agg(F.sum("toxic").alias("toxic"), F.sum("ordinary").alias("ordinary")), "gram-counts")
+    size, *totals = counted.agg(F.count("*"), F.sum("toxic"), F.sum("ordinary")).first()
+    if not all(totals):
         return None
-    grams = counted["gram"].to_numpy()
-    model = ToxicityModel(grams, *_evidence(grams, counts), np.zeros(0), np.zeros(0))
+    evidence, backoff = _evidence(counted)
+    held = docs.sparkSession.sparkContext.broadcast(_hold(evidence, backoff, size))
+    model = ToxicityModel(held, evidence, backoff, np.zeros(0), np.zeros(0))
     fitting = known.filter(bucket == FIT_BUCKET)
     share = min(1.0, MAX_FIT_ROWS / max(1, fitting.count()))
     chosen = F.pmod(F.xxhash64("id"), F.lit(1 << 20)) < int(share * (1 << 20))
-    sample = _described(rows.join(F.broadcast(fitting.filter(chosen)), "id").select("toxic", "text"), model, "toxic int").toPandas()
+    sample = _described(rows.join(F.broadcast(fitting.filter(chosen)), "id").select("toxic", "text"), model,
+                        lambda found: pa.array(list(found), pa.list_(pa.float64())), "description array<double>").toPandas()
     if sample["toxic"].nunique() < 2:
         return None
     curve, scale = _fit_curve(np.stack(sample["description"]), sample["toxic"].to_numpy(float))
     return model._replace(curve=curve, scale=scale)
 
 
-def _described(rows: DataFrame, model: ToxicityModel, first: str) -> DataFrame:
-    """The first column and the description of the text in the second."""
-    shared = rows.sparkSession.sparkContext.broadcast(model)
+def _text_parts(held: HeldGrams, texts: pa.Array) -> list[pa.Array]:
+    """Per text: sums and strongest values of the words valued by ``held``, and the other words."""
+    words = _words(held, texts)
+    is_open = np.zeros(len(words.codes), bool)
+    is_open[words.owner] = True
+    total, size = np.zeros(len(texts)), np.zeros(len(texts), np.int64)
+    best, rates = [], []
+    for i, (begin, end) in enumerate(zip(words.bounds[:-1], words.bounds[1:])):
+        own = words.order[begin:end]
+        size[i] = words.size[own].sum()
+        own = own[~is_open[own]]
+        total[i] = words.value[own].sum()
+        best.append(-np.sort(-words.value[own])[:STRONGEST])
+        rates.append(-np.sort(-words.value[own] / words.size[own])[:STRONGEST])
+    at = np.flatnonzero(is_open[words.order])
+    row = np.searchsorted(words.bounds, at, "right") - 1
+    pairs, times = np.unique(row * max(1, len(words.codes)) + words.order[at], return_counts=True)
+    row, word = np.divmod(pairs, max(1, len(words.codes)))
+    order = np.argsort(words.owner, kind="stable")
+    edges = np.searchsorted(words.owner[order], np.arange(len(words.codes) + 1)).astype(np.int32)
+    grams = pa.ListArray.from_arrays(pa.array(edges), pa.array(words.missing[order])).take(pa.array(word))
+    entries = pa.StructArray.from_arrays(
+        [pa.array(words.codes[word].view(np.int64)), pa.array(times.astype(np.int64)), pa.array(words.size[word].astype(np.int64)),
+         pa.array(words.value[word]), grams], ["code", "times", "size", "value", "grams"])
+    bounds = np.searchsorted(row, np.arange(len(texts) + 1)).astype(np.int32)
+    numbers = pa.list_(pa.float64())
+    return [pa.array(total), pa.array(size), pa.array(best, numbers), pa.array(rates, numbers),
+            pa.ListArray.from_arrays(pa.array(bounds), entries)]
+
+
+def _looked_up(rows: DataFrame, model: ToxicityModel) -> DataFrame:
+    """The first column and the description of the text in the second, with n-grams joined to the whole model.
+
+    Only distinct words with an n-gram that tasks do not hold are joined, so no
+    frequent n-gram gathers in one task.
+    """
+    held, first = model.held, rows.schema[0]
+    names = ["total", "size", "best", "rates", "open"]
 
-    def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row, texts in text_blocks(batch.column(1)):
-                found = _descriptions(shared.value, texts)
-                yield pa.record_batch([batch.column(0).slice(row, len(texts)), pa.array(list(found), pa.list_(pa.float64()))],
-                                      [batch.schema.names[0], "description"])
+                yield pa.record_batch([batch.column(0).slice(row, len(texts)), *_text_parts(held.value, texts)], [first.name, *names])
+
+    parts = staged(rows.mapInArrow(split, (
+        f"{first.name} {first.dataType.simpleString()}, total double, size bigint, best array<double>, rates array<double>, "
+        "open array<struct<code: bigint, times: bigint, size: bigint, value: double, grams: array<bigint>>>"))
+        .withColumn("row", F.monotonically_increasing_id()), "text-parts")
+    words = parts.select("row", F.explode("open").alias("w")).select("row", "w.*")
+    wanted = words.select("code", "grams").dropDuplicates(["code"]).select("code", F.explode("grams").alias("gram"))
+    grams = (wanted.select("gram").distinct().withColumn("context", _context("gram"))
+             .join(model.evidence.select("gram", "evidence"), "gram", "left").join(model.backoff, "context", "left")
+             .select("gram", F.coalesce("evidence", "backoff", F.lit(0.0)).cast("double").alias("found")))
+    found = wanted.join(grams, "gram").groupBy("code").agg(F.sum("found").alias("found"))
+    own = F.col("value") + F.col("found")
+    often = F.least("times", F.lit(STRONGEST)).cast("int")
+    added = words.join(found, "code").groupBy("row").agg(
+        F.sum(own * F.col("times")).alias("more"), F.flatten(F.collect_list(F.array_repeat(own, often))).alias("more_best"),
+        F.flatten(F.collect_list(F.array_repeat(own / F.col("size"), often))).alias("more_rates"))
+    none = F.expr("cast(array() as array<double>)")
+    strongest = lambda name: F.slice(F.concat(F.sort_array(F.concat(name, F.coalesce(f"more_{name}", none)), asc=False),
+                                              F.array_repeat(F.lit(0.0), STRONGEST)), 1, STRONGEST)
+    mean = (F.col("total") + F.coalesce("more", F.lit(0.0))) / F.greatest("size", F.lit(1))
+    return parts.drop("open").join(added, "row", "left").select(
+        first.name, F.concat(F.array(mean), strongest("best"), strongest("rates")).alias("description"))
+
+
+def _described(rows: DataFrame, model: ToxicityModel, finish: Callable[[np.ndarray], pa.Array], column: str) -> DataFrame:
+    """The first column, and ``column`` with what ``finish`` makes of the descriptions of the texts in the second."""
+    held, first = model.held, rows.schema[0]
+    complete = held.value.complete
+    names = [first.name, column.split()[0]]
+
+    def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            if complete:
+                for row, texts in text_blocks(batch.column(1)):
+                    yield pa.record_batch([batch.column(0).slice(row, len(texts)), finish(_descriptions(held.value, texts))], names)
+            else:
+                found = batch.column(1).flatten().to_numpy().reshape(-1, 1 + 2 * STRONGEST)
+                yield pa.record_batch([batch.column(0), finish(found)], names)
 
-    return rows.mapInArrow(describe, f"{first}, description array<double>")
+    return (rows if complete else _looked_up(rows, model)).mapInArrow(describe, f"{first.name} {first.dataType.simpleString()}, {column}")
 
 
-def _score(model: ToxicityModel, rows: np.ndarray) -> np.ndarray:
-    total = model.curve[0] + (rows - model.scale[0]) / model.scale[1] @ model.curve[1:]
+def _score(curve: np.ndarray, scale: np.ndarray, rows: np.ndarray) -> np.ndarray:
+    total = curve[0] + (rows - scale[0]) / scale[1] @ curve[1:]
     return 1 / (1 + np.exp(-np.clip(total, -500, 500)))
 
 
+def _scored(rows: DataFrame, model: ToxicityModel) -> DataFrame:
+    """The first column and the ``score`` of the text in the second."""
+    curve, scale = model.curve, model.scale
+    return _described(rows, model, lambda found: pa.array(_score(curve, scale, found)), "score double")
+
+
 def score_toxicity(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``id`` and ``score`` (0 to 1) of every document."""
     rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     model = learn_toxicity(docs, labels, id_col, text_col)
-    if model is None:
-        return rows.select("id", F.lit(0.0).alias("score"))
-    shared = docs.sparkSession.sparkContext.broadcast(model)
-
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for row, texts in text_blocks(batch.column(1)):
-                found = _score(shared.value, _descriptions(shared.value, texts))
-                yield pa.record_batch([batch.column(0).slice(row, len(texts)), pa.array(found)], ["id", "score"])
-
-    return rows.mapInArrow(score, f"id {docs.schema[id_col].dataType.simpleString()}, score double")
+    return rows.select("id", F.lit(0.0).alias("score")) if model is None else _scored(rows, model)
 
 
 def drop_toxic(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``docs`` without documents that score 0.5 or more; no document moves between tasks."""
+    """``docs`` without documents that score 0.5 or more.
+
+    No document moves between tasks if these hold all n-grams.
+    """
     model = learn_toxicity(docs, labels, id_col, text_col)
     if model is None:
         return docs
-    shared = docs.sparkSession.sparkContext.broadcast(model)
+    held, curve, scale = model.held, model.curve, model.scale
+    if not held.value.complete:
+        key = F.struct(F.col(id_col).alias("id"), F.xxhash64(text_col).alias("text_hash")).alias("key")
+        toxic = _scored(docs.select(key, text_col), model).filter("score >= 0.5").select("key.*").distinct()
+        return docs.join(toxic, docs[id_col].eqNullSafe(toxic["id"]) & (F.xxhash64(docs[text_col]) == toxic["text_hash"]), "left_anti")
     place = docs.columns.index(text_col)
 
     def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row, texts in text_blocks(batch.column(place)):
-                found = _score(shared.value, _descriptions(shared.value, texts))
+                found = _score(curve, scale, _descriptions(held.value, texts))
                 yield batch.slice(row, len(texts)).filter(pa.array(found < 0.5))
 
     return docs.mapInArrow(keep, docs.schema)
