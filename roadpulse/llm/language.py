@@ -7,8 +7,8 @@ seen either, by its runs of four, and so on down to single letters.  A text
 takes the language with the highest sum over its words; its score is that
 language's share of the likelihood per word.
 
-The model is fitted on a sample of about ``MAX_TRAINING_ROWS`` whole documents
-and keeps the most frequent entries, so its size does not follow the data's.
+The model is fitted on a sample of about ``MAX_TRAINING_ROWS`` whole documents,
+in which rare languages keep all of theirs, and keeps the most frequent entries, so its size does not follow the data's.
 
 A text that is null or has no letter is ``und`` with score 0, and so is every
 text when there is nothing to learn from.
@@ -68,6 +68,15 @@ def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                                           + [pa.array(distinct), pa.array(count)], ["kind", "language", "entry", "count"])
 
 
+def _shares(sizes: dict[str, int]) -> dict[str, float]:
+    """Share of each language's documents to learn from: all of the rare ones', equally many of the others."""
+    left, shares = MAX_TRAINING_ROWS, {}
+    for place, language in enumerate(sorted(sizes, key=sizes.get)):
+        shares[language] = min(1.0, left / (len(sizes) - place) / sizes[language])
+        left -= shares[language] * sizes[language]
+    return shares
+
+
 def learn_languages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", lang_col: str = "lang") -> LanguageModel:
     """Word and letter-run frequencies from documents outside the held-out bucket."""
     labelled = docs.select(F.col(id_col).alias("id"), F.col(lang_col).alias("lang"), F.col(text_col).alias("text")).filter(
@@ -76,9 +85,10 @@ def learn_languages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     languages = sorted(sizes)
     if not languages:
         return LanguageModel([], {}, {})
-    share = min(1.0, MAX_TRAINING_ROWS / sum(sizes.values()))
-    number = F.array_position(F.array(*map(F.lit, languages)), F.col("lang")) - 1
-    sample = labelled.filter(F.pmod(F.xxhash64("id"), F.lit(1 << 20)) < int(share * (1 << 20))).select("text", number.alias("language"))
+    shares = _shares(sizes)
+    place = F.array_position(F.array(*map(F.lit, languages)), F.col("lang"))
+    limit = F.element_at(F.array(*[F.lit(int(shares[one] * (1 << 20))) for one in languages]), place.cast("int"))
+    sample = labelled.filter(F.pmod(F.xxhash64("id"), F.lit(1 << 20)) < limit).select("text", (place - 1).alias("language"))
     counts = (sample.mapInArrow(_count, "kind bigint, language bigint, entry bigint, count bigint")
               .groupBy("kind", "entry").pivot("language", list(range(len(languages)))).agg(F.sum("count")).fillna(0))
     total = sum(F.col(str(i)) for i in range(len(languages)))
