@@ -12,12 +12,14 @@ from pyspark.sql import DataFrame, SparkSession
 from roadpulse.llm.byte_bpe import byte_bpe_report
 from roadpulse.llm.decontamination import decontamination_report
 from roadpulse.llm.language import language_report
+from roadpulse.llm.main_text import main_text_report
 from roadpulse.llm.ngram_join import near_duplicate_report
 from roadpulse.llm.personal_data import personal_data_report
 from roadpulse.llm.quality_rules import quality_report
 from roadpulse.llm.secret_scan import secret_report
 from roadpulse.llm.sharding import shard_report
 from roadpulse.llm.tables import read_table
+from roadpulse.llm.token_alignment import alignment_report
 from roadpulse.llm.token_files import token_file_report
 from roadpulse.llm.toxicity import toxicity_report
 
@@ -79,3 +81,13 @@ def byte_bpe(spark: SparkSession, folder: str) -> DataFrame:
 def toxicity(spark: SparkSession, folder: str) -> DataFrame:
     """Toxicity of every document."""
     return toxicity_report(_documents(spark, folder), read_table(spark, folder, "labels", "doc_id", "toxic"))
+
+
+def main_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The main text of every web page."""
+    return main_text_report(read_table(spark, folder, "pages", "page_id", "url", "html"))
+
+
+def token_alignment(spark: SparkSession, folder: str) -> DataFrame:
+    """How two tokenizers' tokens line up in every document."""
+    return alignment_report(_documents(spark, folder), tokenizer_path("byte_bpe_50k.json"), tokenizer_path("piece_bpe_32k.model"))
