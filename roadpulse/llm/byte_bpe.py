@@ -19,6 +19,7 @@ import re
 import zlib
 from collections.abc import Iterator
 from hashlib import sha256
+from itertools import islice
 
 import duckdb
 import numpy as np
@@ -30,6 +31,7 @@ from pyspark.sql import functions as F
 
 from roadpulse.llm.piece_tokens import PieceTokens
 from roadpulse.llm.word_codes import text_blocks, text_pieces
+from roadpulse.llm.worker_memory import kept
 
 #: How the published rank files split text into words.
 SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
@@ -40,22 +42,25 @@ UNDIVIDED = re.compile(rb"\xc2[\x85\xa0]|\xe1\x9a\x80|\xe2\x80[\x80-\x8a\xa8\xa9
 
 LONG_WORD = 200
 BATCH_BYTES = 8 << 20
-WORDS_PER_QUERY = 100_000
+WORDS_PER_QUERY = 50_000
+MAX_WORDS = 800_000  # known at a time
 MEMORY = "300MB"
 
 MERGE_WORDS = """
 WITH RECURSIVE parts AS (
     SELECT word, pos, token, false AS done FROM letters
-    UNION ALL
-    SELECT word, pos, CASE WHEN pos = best & 4294967295 THEN best >> 32 ELSE token END, best IS NULL
-    FROM (
-        SELECT word, pos, token, before, min(merged << 32 | pos) OVER (PARTITION BY word) AS best
-        FROM (
-            SELECT word, pos, token, lag(pos) OVER w AS before, token << 32 | lead(token) OVER w AS pair
-            FROM parts WHERE NOT done WINDOW w AS (PARTITION BY word ORDER BY pos)
-        ) LEFT JOIN merges USING (pair)
+    UNION ALL (
+        WITH pairs AS MATERIALIZED (
+            SELECT word, pos, token, before, merged << 32 | pos AS merge
+            FROM (
+                SELECT word, pos, token, lag(pos) OVER w AS before, token << 32 | lead(token) OVER w AS pair
+                FROM parts WHERE NOT done WINDOW w AS (PARTITION BY word ORDER BY pos)
+            ) LEFT JOIN merges USING (pair)
+        ), best AS (SELECT word, min(merge) AS best, count(*) AS size FROM pairs GROUP BY word)
+        SELECT word, pos, CASE WHEN pos = best & 4294967295 THEN best >> 32 ELSE token END, best IS NULL OR size = 2
+        FROM pairs JOIN best USING (word)
+        WHERE best IS NULL OR before IS NULL OR before <> best & 4294967295
     )
-    WHERE best IS NULL OR before IS NULL OR before <> best & 4294967295
 )
 SELECT word, list(token ORDER BY pos) AS ids FROM parts WHERE done GROUP BY word ORDER BY word
 """
@@ -90,64 +95,94 @@ class ByteBpe:
         self.db.execute(f"CREATE OR REPLACE TABLE {name} AS SELECT * FROM given")
         self.db.unregister("given")
 
-    def encode_words(self, words: list[bytes]) -> list[list[int]]:
-        """Ids of each word; a word that is a token needs no merging."""
-        found = [[self.ranks[w]] if w in self.ranks else self.library.encode_ordinary(w.decode())
-                 if len(w) > LONG_WORD else None for w in words]
-        rest = [i for i, ids in enumerate(found) if ids is None]
-        for at in range(0, len(rest), WORDS_PER_QUERY):
-            part = rest[at:at + WORDS_PER_QUERY]
-            sizes = np.array([len(words[i]) for i in part])
-            letters = np.frombuffer(b"".join(words[i] for i in part), np.uint8)
+    def encode_words(self, words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+        """All ids of the words in order, and the number of each word's; a word that is a token needs no merging."""
+        ids: list[np.ndarray] = []
+        counts = np.ones(len(words), np.int64)
+        for at in range(0, len(words), WORDS_PER_QUERY):
+            part = words[at:at + WORDS_PER_QUERY]
+            known = np.fromiter((self.ranks.get(w, -1) for w in part), np.int64, len(part))
+            sizes = np.where(known < 0, np.fromiter(map(len, part), np.int64, len(part)), 0)
+            long = {i: self.library.encode_ordinary(part[i].decode()) for i in np.flatnonzero(sizes > LONG_WORD).tolist()}
+            sizes[list(long)] = 0
+            letters = np.frombuffer(b"".join(w for w, size in zip(part, sizes.tolist()) if size), np.uint8)
             self._store("letters", word=np.repeat(np.arange(len(part)), sizes), token=self.letters[letters],
                         pos=np.arange(len(letters)) - np.repeat(np.cumsum(sizes) - sizes, sizes))
-            for i, ids in zip(part, self.db.sql(MERGE_WORDS).to_arrow_table()["ids"].to_pylist()):
-                found[i] = ids
-        return found
-
-    def decode(self, rows: list[list[int]]) -> list[bytes]:
-        """Bytes of each row of ids."""
-        sizes = np.array([len(r) for r in rows], np.int64)
-        self._store("ids", row=np.repeat(np.arange(len(rows)), sizes), pos=np.arange(sizes.sum()),
-                    token=np.fromiter((t for r in rows for t in r), np.int64, sizes.sum()))
-        texts = [b""] * len(rows)
-        for row, latin in self.db.sql(JOIN_BYTES).fetchall():
+            merged = self.db.sql(MERGE_WORDS).to_arrow_table()["ids"].combine_chunks()
+            own = counts[at:at + len(part)]
+            own[sizes > 0] = np.asarray(merged.value_lengths())
+            own[list(long)] = [len(found) for found in long.values()]
+            starts = np.cumsum(own) - own
+            out = np.empty(own.sum(), np.int64)
+            out[starts[known >= 0]] = known[known >= 0]
+            out[np.repeat(sizes > 0, own)] = np.asarray(merged.flatten())
+            for i, found in long.items():
+                out[starts[i]:starts[i] + own[i]] = found
+            ids.append(out)
+        self.db.execute("DROP TABLE IF EXISTS letters")
+        return np.concatenate(ids) if ids else np.empty(0, np.int64), counts
+
+    def decode(self, ids: np.ndarray, counts: np.ndarray) -> list[bytes]:
+        """Bytes of rows of ids; ``counts`` has the number of ids in each row."""
+        self._store("ids", row=np.repeat(np.arange(len(counts)), counts), token=np.asarray(ids, np.int64), pos=np.arange(len(ids)))
+        found = self.db.sql(JOIN_BYTES).to_arrow_table()
+        self.db.execute("DROP TABLE ids")
+        texts = [b""] * len(counts)
+        for row, latin in zip(found["row"].to_pylist(), found["latin"].to_pylist()):
             texts[row] = latin.encode("latin-1")
         return texts
 
 
-class _Coder(PieceTokens):
-    """Pieces of text with their ids, the ids as text, and what the ids decode to."""
+class _Coder:
+    """Words met so far, each encoded and decoded once, with its ids as text.
+
+    Texts are sequences of pieces, and pieces of words: ``pieces`` holds word
+    numbers where other encoders hold ids.
+    """
 
     def __init__(self, ranks: dict[bytes, int]):
-        self.bpe, self.split = ByteBpe(ranks), regex.compile(SPLIT)
-        super().__init__(self._encode)
+        self.bpe, self.split, self.token_text = ByteBpe(ranks), regex.compile(SPLIT), [b"%d" % i for i in range(max(ranks.values()) + 1)]
+        self._clear()
 
     def _clear(self) -> None:
-        super()._clear()
-        self.words: dict[bytes, bytes] = {}  # ids as packed integers
+        self.number: dict[str, int] = {}
+        self.start, self.count, self.ids = (np.empty(0, t) for t in (np.int64, np.int64, np.int32))
         self.written: list[bytes] = []
         self.decoded: list[bytes] = []
-
-    def _encode(self, pieces: list[bytes]) -> list[list[int]]:
-        split = [[w.encode() for w in self.split.findall(p.decode())] for p in pieces]
-        new = list({w for words in split for w in words if w not in self.words})
-        self.words.update(zip(new, (np.array(ids, np.int32).tobytes() for ids in self.bpe.encode_words(new))))
-        found = [np.frombuffer(b"".join(map(self.words.__getitem__, words)), np.int32).tolist() for words in split]
-        self.written += [" ".join(map(str, ids)).encode() for ids in found]
-        self.decoded += self.bpe.decode(found)
+        self.pieces = PieceTokens(self._words_of)
+
+    def _words_of(self, pieces: list[bytes]) -> list[list[int]]:
+        number, words = self.number, [self.split.findall(p.decode()) for p in pieces]
+        known = len(number)
+        found = [[number.setdefault(w, len(number)) for w in own] for own in words]
+        new = [w.encode() for w in islice(number, known, None)]
+        ids, counts = self.bpe.encode_words(new)
+        ends = np.cumsum(counts)
+        self.start = np.concatenate((self.start, len(self.ids) + ends - counts))
+        self.count = np.concatenate((self.count, counts))
+        self.ids = np.concatenate((self.ids, ids.astype(np.int32)))
+        self.decoded += self.bpe.decode(ids, counts)
+        text = [self.token_text[i] for i in ids.tolist()]
+        self.written += [b" ".join(text[a:b]) for a, b in zip((ends - counts).tolist(), ends.tolist())]
         return found
 
+    def words(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """Numbers of the texts' words, and the bounds of each text among them."""
+        if len(self.number) > MAX_WORDS:
+            self._clear()
+        return self.pieces.tokens(text_pieces(texts, True, UNDIVIDED))
 
-_coders: dict[int, _Coder] = {}
+    def tokens(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """All ids of the texts, and the bounds of each text among them."""
+        words, bounds = self.words(texts)
+        counts = self.count[words]
+        ends = np.concatenate(([0], np.cumsum(counts)))
+        return self.ids[np.arange(ends[-1]) + np.repeat(self.start[words] - ends[:-1], counts)], ends[bounds]
 
 
 def _coder(ranks: dict[bytes, int]) -> _Coder:
     """The worker's coder for a vocabulary."""
-    key = zlib.crc32(b" ".join(ranks))
-    if key not in _coders:
-        _coders[key] = _Coder(ranks)
-    return _coders[key]
+    return kept(("byte BPE", zlib.crc32(b" ".join(ranks))), lambda: _Coder(ranks))
 
 
 def encode_texts(docs: DataFrame, ranks_file: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -158,9 +193,9 @@ def encode_texts(docs: DataFrame, ranks_file: str, id_col: str = "doc_id", text_
         coder = _coder(ranks.value)
         for batch in batches:
             for row, texts in text_blocks(batch.column(1), BATCH_BYTES):
-                ids, bounds = coder.tokens(text_pieces(texts, True, UNDIVIDED))
+                ids, bounds = coder.tokens(texts)
                 yield pa.record_batch([batch.column(0).slice(row, len(texts)), pa.ListArray.from_arrays(
-                    pa.array(bounds, pa.int32()), pa.array(ids.astype(np.int32)))], ["id", "tokens"])
+                    pa.array(bounds, pa.int32()), pa.array(ids))], ["id", "tokens"])
 
     id_type = docs.schema[id_col].dataType.simpleString()
     return docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).mapInArrow(
@@ -176,7 +211,8 @@ def decode_texts(tokens: DataFrame, ranks_file: str, id_col: str = "id", tokens_
         for batch in batches:
             for row in range(0, batch.num_rows, 1000):
                 part = batch.slice(row, 1000)
-                found = bpe.decode([ids or [] for ids in part.column(1).to_pylist()])
+                tokens = part.column(1)
+                found = bpe.decode(np.asarray(tokens.flatten()), np.asarray(tokens.value_lengths().fill_null(0), np.int64))
                 yield pa.record_batch([part.column(0), pa.array(found, pa.binary())], ["id", "bytes"])
 
     id_type = tokens.schema[id_col].dataType.simpleString()
@@ -192,12 +228,11 @@ def byte_bpe_report(docs: DataFrame, ranks_file: str) -> DataFrame:
         coder = _coder(ranks.value)
         for batch in batches:
             for row, texts in text_blocks(batch.column(1), BATCH_BYTES):
-                pieces = text_pieces(texts, True, UNDIVIDED)
-                numbers = coder.look_up(pieces)[pieces.order]
-                counts = np.concatenate(([0], np.cumsum(coder.count[numbers])))[pieces.bounds]
+                words, bounds = coder.words(texts)
+                counts = np.concatenate(([0], np.cumsum(coder.count[words])))[bounds]
                 digests = [[], []]
-                for begin, end in zip(pieces.bounds[:-1], pieces.bounds[1:]):
-                    own = numbers[begin:end].tolist()
+                for begin, end in zip(bounds[:-1].tolist(), bounds[1:].tolist()):
+                    own = words[begin:end].tolist()
                     digests[0].append(sha256(b" ".join(map(coder.written.__getitem__, own))).hexdigest())
                     digests[1].append(sha256(b"".join(map(coder.decoded.__getitem__, own))).hexdigest())
                 yield pa.record_batch([batch.column(0).slice(row, len(texts)), pa.array(np.diff(counts)), *map(pa.array, digests)],

@@ -8,7 +8,8 @@ takes the language with the highest sum over its words; its score is that
 language's share of the likelihood per word.
 
 The model is fitted on a sample of about ``MAX_TRAINING_ROWS`` whole documents,
-in which rare languages keep all of theirs, and keeps the most frequent entries, so its size does not follow the data's.
+in which rare languages keep all of theirs, so its size does not follow the data's.
+It keeps every word and run of the sample.
 
 A text that is null or has no letter is ``und`` with score 0, and so is every
 text when there is nothing to learn from.
@@ -16,12 +17,12 @@ text when there is nothing to learn from.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -32,9 +33,8 @@ from roadpulse.llm.word_codes import PUNCTUATION, text_blocks, text_pieces
 UNKNOWN = "und"
 LONGEST = 5                  # letters of a run
 MAX_TRAINING_ROWS = 20_000
-MAX_WORDS, MAX_RUNS = 200_000, 100_000
 SMOOTHING = 0.5              # occurrences assumed for what a language lacks
-_LETTER = re.compile(r"[^\W\d_]")
+_LETTER = regex.compile(r"\p{L}")
 
 
 class LanguageModel(NamedTuple):
@@ -91,12 +91,10 @@ def learn_languages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     sample = labelled.filter(F.pmod(F.xxhash64("id"), F.lit(1 << 20)) < limit).select("text", (place - 1).alias("language"))
     counts = (sample.mapInArrow(_count, "kind bigint, language bigint, entry bigint, count bigint")
               .groupBy("kind", "entry").pivot("language", list(range(len(languages)))).agg(F.sum("count")).fillna(0))
-    total = sum(F.col(str(i)) for i in range(len(languages)))
-    counts = staged(counts.withColumn("total", total).filter("total > 1 or kind > 0"), "language-counts")
+    counts = staged(counts, "language-counts")
     tables, scores = {}, {}
     for kind in range(LONGEST + 1):
-        found = (counts.filter(F.col("kind") == kind).orderBy(F.desc("total"), "entry")
-                 .limit(MAX_RUNS if kind else MAX_WORDS).toArrow().sort_by("entry"))
+        found = counts.filter(F.col("kind") == kind).toArrow().sort_by("entry")
         seen = np.stack([found[str(i)].to_numpy().astype(float) for i in range(len(languages))], axis=1) + SMOOTHING
         tables[kind] = found["entry"].to_numpy()
         scores[kind] = np.log(seen / seen.sum(axis=0)).astype(np.float32) if len(seen) else np.zeros((0, len(languages)), np.float32)

@@ -93,10 +93,10 @@ def _nodes(found: Column, kind: Column | str, seed: bool) -> Column:
 
 
 def located(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """One row per document: ``id``, its checked ``spans`` and its graph ``nodes``."""
+    """One row per document: ``id``, a ``key`` of id and text, its checked ``spans`` and its graph ``nodes``."""
     text = F.coalesce(F.col("text"), F.lit(""))
     rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
-    rows = rows.select("id", *[_found(text, k).alias(k) for k in KINDS],
+    rows = rows.select("id", F.xxhash64("id", "text").alias("key"), *[_found(text, k).alias(k) for k in KINDS],
                        F.when(F.contains(text, F.lit("@")), matches(text, AT_WORD, CONTEXT))
                        .otherwise(F.expr(f"cast(array() as {MATCH})")).alias("at_word"))
     valid = {k: _checked(k, True) for k in KINDS}
@@ -105,7 +105,7 @@ def located(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") ->
     number_kind = lambda m: F.when(F.length(_digits(m["value"])) >= 13, "card").otherwise("phone")
     bare_at = F.filter(F.col("at_word"), lambda m: ~m["value"].rlike(EMAIL))
     return rows.select(
-        "id", F.concat(*[as_spans(valid[k], k) for k in KINDS]).cast(SPAN).alias("spans"),
+        "id", "key", F.concat(*[as_spans(valid[k], k) for k in KINDS]).cast(SPAN).alias("spans"),
         F.concat(*[_nodes(valid[k], k, True) for k in KINDS], _nodes(broken["ip"], "ip", False),
                  _nodes(number, number_kind, False), _nodes(bare_at, "email", False)).cast(NODE).alias("nodes"))
 
@@ -136,20 +136,20 @@ def learned_values(nodes: DataFrame) -> DataFrame:
 
 
 def _learned_spans(found: DataFrame) -> DataFrame:
-    """``id`` and ``learned`` spans of documents that have some."""
-    nodes = found.select("id", F.explode("nodes").alias("n")).select("id", "n.*")
-    return staged(nodes.filter(~F.col("seed")).join(learned_values(nodes), ["kind", "value"]).groupBy("id")
+    """``key`` and ``learned`` spans of documents that have some."""
+    nodes = found.select("key", F.explode("nodes").alias("n")).select("key", "n.*")
+    return staged(nodes.filter(~F.col("seed")).join(learned_values(nodes), ["kind", "value"]).groupBy("key")
                   .agg(F.collect_set(F.struct("kind", "start", "end")).cast(SPAN).alias("learned")), "learned-identifiers")
 
 
 def find_personal_data(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``id``, checked ``spans`` and ``learned`` spans of every document.
 
-    Repeated ids are kept as separate rows and share their learned spans.
+    Repeated ids are kept as separate rows, each with the spans of its own text.
     """
     found = staged(located(docs, id_col, text_col), "personal-data")
-    return (found.select("id", "spans").join(_learned_spans(found), "id", "left")
-            .withColumn("learned", F.coalesce("learned", F.expr(f"cast(array() as {SPAN})"))))
+    return found.select("id", "key", "spans").join(_learned_spans(found), "key", "left").select(
+        "id", "spans", F.coalesce("learned", F.expr(f"cast(array() as {SPAN})")).alias("learned"))
 
 
 def redact(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -164,7 +164,7 @@ def redact(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> D
     checked = [as_spans(F.filter(_found(text, k), _test(k)), k) for k in KINDS]
     spans = F.concat(*checked, F.coalesce("found.learned", F.expr(f"cast(array() as {SPAN})"))).cast(SPAN)
     clean = F.when(text.isNotNull(), element(spans, lambda s: masked(text, s)))
-    return left.join(right, F.col(f"docs.{id_col}") == F.col("found.id"), "left").select(
+    return left.join(right, F.xxhash64(f"docs.{id_col}", text) == F.col("found.key"), "left").select(
         *[clean.alias(c) if c == text_col else F.col(f"docs.`{c}`") for c in docs.columns])
 
 

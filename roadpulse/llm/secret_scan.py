@@ -46,18 +46,18 @@ def _value_length(value: Column) -> Column:
 
 
 def located(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """One row per document: ``id``, its certain ``spans`` and its weak ``parts``."""
+    """One row per document: ``id``, a ``key`` of id and text, its certain ``spans`` and its weak ``parts``."""
     text = F.coalesce(F.col("text"), F.lit(""))
     none = F.expr(f"cast(array() as {MATCH})")
     rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).select(
-        "id", matches(text, ASSIGN).alias("assign"), matches(text, HEX).alias("hex"),
+        "id", F.xxhash64("id", "text").alias("key"), matches(text, ASSIGN).alias("assign"), matches(text, HEX).alias("hex"),
         F.when(F.contains(text, F.lit("AKIA")), matches(text, ACCESS)).otherwise(none).alias("access"),
         matches(text, WEAK_IDENTIFIER).alias("identifier"), matches(text, WEAK_TOKEN).alias("token"),
         F.when(F.contains(text, F.lit("://")), matches(text, ENDPOINT)).otherwise(none).alias("endpoint"))
     strong = F.filter("assign", lambda m: _value_length(m["value"]) >= 12)
     short = F.filter("assign", lambda m: _value_length(m["value"]) < 12)
     return rows.select(
-        "id", F.concat(as_spans(strong, "assign"), as_spans(F.col("access"), "access"),
+        "id", "key", F.concat(as_spans(strong, "assign"), as_spans(F.col("access"), "access"),
                        as_spans(F.col("hex"), "hex")).cast(SPAN).alias("spans"),
         F.concat(as_spans(F.col("access"), "known identifier"), as_spans(strong, "known secret"),
                  as_spans(F.col("identifier"), "identifier"), as_spans(short, "secret"),
@@ -72,31 +72,31 @@ def linked_parts(found: DataFrame) -> DataFrame:
     so parts of any length meet and a document full of them is compared cell
     by cell.
     """
-    parts = found.select("id", F.explode("parts").alias("p")).select("id", "p.*")
+    parts = found.select("key", F.explode("parts").alias("p")).select("key", "p.*")
     first, last = F.floor(F.col("start") / SCOPE), F.floor(F.col("end") / SCOPE)
     weak = (parts.filter(F.col("kind").isin("identifier", "secret"))
             .withColumn("cell", F.explode(F.sequence(first - 1, last + 1))))
-    other = parts.select(F.col("id").alias("other_id"), F.explode(F.sequence(first, last)).alias("other_cell"),
+    other = parts.select(F.col("key").alias("other_key"), F.explode(F.sequence(first, last)).alias("other_cell"),
                          F.col("kind").alias("other"), F.col("start").alias("other_start"), F.col("end").alias("other_end"))
     complement = (((F.col("kind") == "identifier") & F.col("other").isin("secret", "known secret"))
                   | ((F.col("kind") == "secret") & F.col("other").isin("identifier", "known identifier", "endpoint")))
     near = (F.col("other_start") < F.col("end") + SCOPE) & (F.col("start") < F.col("other_end") + SCOPE)
     apart = (F.col("other_start") >= F.col("end")) | (F.col("start") >= F.col("other_end"))
-    return (weak.join(other, (F.col("id") == F.col("other_id")) & (F.col("cell") == F.col("other_cell"))
+    return (weak.join(other, (F.col("key") == F.col("other_key")) & (F.col("cell") == F.col("other_cell"))
                       & complement & near & apart, "left_semi")
-            .select("id", "kind", "start", "end"))
+            .select("key", "kind", "start", "end"))
 
 
 def find_secrets(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``id``, certain ``spans`` and ``linked`` weak spans of every document.
 
-    Repeated ids are kept as separate rows and share their linked spans.
+    Repeated ids are kept as separate rows, each with the spans of its own text.
     """
     found = staged(located(docs, id_col, text_col), "secrets")
-    linked = linked_parts(found).groupBy("id").agg(
+    linked = linked_parts(found).groupBy("key").agg(
         F.collect_set(F.struct("kind", "start", "end")).cast(SPAN).alias("linked"))
-    return (found.select("id", "spans").join(linked, "id", "left")
-            .withColumn("linked", F.coalesce("linked", F.expr(f"cast(array() as {SPAN})"))))
+    return (found.select("id", "key", "spans").join(linked, "key", "left")
+            .select("id", "spans", F.coalesce("linked", F.expr(f"cast(array() as {SPAN})")).alias("linked")))
 
 
 def secret_report(docs: DataFrame) -> DataFrame:

@@ -21,7 +21,6 @@ from __future__ import annotations
 
 import json
 import re
-import zlib
 from collections.abc import Iterator
 from hashlib import sha256
 
@@ -41,7 +40,7 @@ from roadpulse.llm.word_codes import text_blocks, text_pieces
 
 #: B has tokens with these line ends inside, so texts with them stay whole.
 WHOLE = re.compile(UNDIVIDED.pattern + rb"|[\x0b-\x0d]")
-BLOCK_BYTES = 8 << 20
+BLOCK_BYTES = 4 << 20
 DOC_FIELDS = "n_a:bigint,n_b:bigint,n_groups:bigint,n_links:bigint,groups_sha256:string"
 
 
@@ -120,16 +119,6 @@ class _Alignment:
         return [b"".join(flat[s:e]) for s, e in zip((2 * bounds[:-1]).tolist(), (2 * bounds[1:]).tolist())]
 
 
-_tokenizers: dict[int, _Tokenizers] = {}
-
-
-def _worker_tokenizers(definition: str, pieces: bytes) -> _Tokenizers:
-    key = zlib.crc32(pieces, zlib.crc32(definition.encode()))
-    if key not in _tokenizers:
-        _tokenizers[key] = _Tokenizers(definition, pieces)
-    return _tokenizers[key]
-
-
 def _lists(values: np.ndarray, bounds: list[int]) -> pa.Array:
     return pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pa.array(values))
 
@@ -190,7 +179,7 @@ def aligned_blocks(docs: DataFrame, byte_bpe_file: str, piece_file: str, id_col:
         files = context.broadcast((a.read(), b.read()))
 
     def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizers = _worker_tokenizers(*files.value)
+        tokenizers = _Tokenizers(*files.value)  # goes with the task, so that idle workers hold nothing
         block = TaskContext.get().partitionId() << 32
         for batch in batches:
             for row, texts in text_blocks(batch.column(1), BLOCK_BYTES):

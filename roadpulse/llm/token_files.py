@@ -25,6 +25,7 @@ from tokenizers.pre_tokenizers import ByteLevel
 
 from roadpulse.llm.piece_tokens import PieceTokens
 from roadpulse.llm.word_codes import text_blocks, text_pieces
+from roadpulse.llm.worker_memory import kept
 from roadpulse.session import new_work_dir
 
 FILE_OPTIONS = {
@@ -43,39 +44,33 @@ UNDIVIDED = re.compile(rb"\xcc[\x80-\xbf]|\xcd[\x80-\xaf]|<\|")
 LETTERS = "A-Za-z\u00c0-\u00d6\u00d8-\u00f6\u00f8-\u00ff"
 PLAIN = re.compile(rf"([{LETTERS}]+)([!-&(-/:;=-@\[-`{{-~]*)")
 
-_encoders: dict[int, PieceTokens] = {}
-
-
 def _encoder(definition: str) -> PieceTokens:
-    """The worker's encoder for a tokenizer definition."""
-    key = zlib.crc32(definition.encode())
-    if key not in _encoders:
-        tokenizer = Tokenizer.from_str(definition)
-        model, bytewise = tokenizer.model, ByteLevel(add_prefix_space=False, use_regex=False)
-        letters = {c: bytewise.pre_tokenize_str(chr(c))[0][0] for c in range(0xDF, 0x100)}
-        marks: dict[str, list[int]] = {"": []}
-
-        def encode(pieces: list[bytes]) -> list[list[int]]:
-            texts = [p.decode() for p in pieces]
-            found: list[list[int]] = [[]] * len(texts)
-            rest = []
-            for i, text in enumerate(texts):
-                if text.isascii() and text.isalpha():
-                    found[i] = [t.id for t in model.tokenize(text.lower())]
-                elif plain := PLAIN.fullmatch(text):
-                    word, after = plain.groups()
-                    if after not in marks:
-                        marks[after] = [t.id for t in model.tokenize(after)]
-                    low = word.lower() if word.isascii() else word.lower().translate(letters)
-                    found[i] = [t.id for t in model.tokenize(low)] + marks[after]
-                else:
-                    rest.append(i)
-            for i, e in zip(rest, tokenizer.encode_batch([texts[i] for i in rest], add_special_tokens=False)):
-                found[i] = e.ids
-            return found
-
-        _encoders[key] = PieceTokens(encode)
-    return _encoders[key]
+    """An encoder for a tokenizer definition."""
+    tokenizer = Tokenizer.from_str(definition)
+    model, bytewise = tokenizer.model, ByteLevel(add_prefix_space=False, use_regex=False)
+    letters = {c: bytewise.pre_tokenize_str(chr(c))[0][0] for c in range(0xDF, 0x100)}
+    marks: dict[str, list[int]] = {"": []}
+
+    def encode(pieces: list[bytes]) -> list[list[int]]:
+        texts = [p.decode() for p in pieces]
+        found: list[list[int]] = [[]] * len(texts)
+        rest = []
+        for i, text in enumerate(texts):
+            if text.isascii() and text.isalpha():
+                found[i] = [t.id for t in model.tokenize(text.lower())]
+            elif plain := PLAIN.fullmatch(text):
+                word, after = plain.groups()
+                if after not in marks:
+                    marks[after] = [t.id for t in model.tokenize(after)]
+                low = word.lower() if word.isascii() else word.lower().translate(letters)
+                found[i] = [t.id for t in model.tokenize(low)] + marks[after]
+            else:
+                rest.append(i)
+        for i, e in zip(rest, tokenizer.encode_batch([texts[i] for i in rest], add_special_tokens=False)):
+            found[i] = e.ids
+        return found
+
+    return PieceTokens(encode)
 
 
 def write_token_files(docs: DataFrame, path: str, tokenizer_file: str, end_id: int, id_col: str = "doc_id",
@@ -89,7 +84,8 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_file: str, end_id: i
         definition = docs.sparkSession.sparkContext.broadcast(f.read())
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, written = _encoder(definition.value), 0
+        text = definition.value
+        encoder, written = kept(("token files", zlib.crc32(text.encode())), lambda: _encoder(text)), 0
         for batch in batches:
             for row, texts in text_blocks(batch.column(1)):
                 ids, bounds = encoder.tokens(text_pieces(texts, False, UNDIVIDED))

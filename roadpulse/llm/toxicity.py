@@ -3,7 +3,7 @@
 One model learns how words are spelled in documents labelled toxic, the other
 in ordinary ones.  Each predicts a character from the four before it with
 absolute discounting.  What a model has not seen it takes from one lower-order
-model that both share, so a rare expression counts for neither side.
+model that both share; n-grams that neither has seen count for neither side.
 
 A word's evidence is the difference of the two log-likelihoods.  A document is
 described by this difference per character over the whole text and by its
@@ -15,8 +15,8 @@ N-gram counts cover every labelled training document; Spark aggregates them and
 all terms of the models.  Every task holds the ``MAX_GRAMS`` most frequent
 n-grams.  If there are more, words with an n-gram that is not held are looked
 up by a join, so scores do not depend on how many are held.  A text without
-words has the score of the average document; without labels of both classes
-every score is 0.
+words scores like one in which no n-gram is known, as an ordinary one; without labels of both
+classes every score is 0.
 """
 
 from __future__ import annotations
@@ -33,6 +33,7 @@ from pyspark.sql import functions as F
 from roadpulse.llm.letter_grams import BITS, find_sorted, letter_grams
 from roadpulse.llm.tables import HELD_OUT_BUCKET, staged, training_bucket
 from roadpulse.llm.word_codes import PUNCTUATION, text_blocks, text_pieces
+from roadpulse.llm.worker_memory import let_go
 
 ORDER = 5
 DISCOUNT = 0.75
@@ -45,21 +46,19 @@ MAX_FIT_ROWS = 20_000     # labelled documents for the curve
 class HeldGrams(NamedTuple):
     grams: np.ndarray      # sorted
     evidence: np.ndarray   # log-likelihood difference of each
-    contexts: np.ndarray   # sorted; only if all n-grams are held
-    backoff: np.ndarray    # difference for characters unseen after each
     complete: bool         # whether all n-grams are held
 
 
 class ToxicityModel(NamedTuple):
     held: Broadcast        # HeldGrams
     evidence: DataFrame    # of every n-gram
-    backoff: DataFrame     # of every context
     curve: np.ndarray      # intercept and weights
     scale: np.ndarray      # mean and deviation of the descriptions
 
 
 def _gram_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """N-gram counts of blocks of (text, toxic)."""
+    let_go()
     for batch in batches:
         for row, texts in text_blocks(batch.column(0)):
             codes, text, order, bounds = text_pieces(texts, separator=PUNCTUATION)
@@ -102,8 +101,8 @@ def _shared_model(counted: DataFrame) -> DataFrame:
     return chance
 
 
-def _evidence(counted: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Log-likelihood differences of n-grams, and of unseen characters by context."""
+def _evidence(counted: DataFrame) -> DataFrame:
+    """Log-likelihood differences of n-grams."""
     kinds = ("toxic", "ordinary")
     left = lambda kind: F.when(F.sum(kind) > 0, DISCOUNT * F.count_if(F.col(kind) > 0) / F.sum(kind)).otherwise(1.0)
     contexts = staged(counted.groupBy(_context("gram").alias("context")).agg(
@@ -112,17 +111,15 @@ def _evidence(counted: DataFrame) -> tuple[DataFrame, DataFrame]:
     grams = (counted.withColumn("context", _context("gram")).withColumn("ending", _ending("gram", ORDER - 1))
              .join(contexts, "context").join(_shared_model(counted), "ending")
              .select("gram", (F.col("toxic") + F.col("ordinary")).alias("times"), (log("toxic") - log("ordinary")).cast("float").alias("evidence")))
-    return staged(grams, "evidence"), contexts.select(
-        "context", (F.log("toxic_left") - F.log("ordinary_left")).cast("float").alias("backoff"))
+    return staged(grams, "evidence")
 
 
-def _hold(evidence: DataFrame, backoff: DataFrame, size: int) -> HeldGrams:
-    """The most frequent n-grams, and all contexts if no n-gram is left out."""
+def _hold(evidence: DataFrame, size: int) -> HeldGrams:
+    """The most frequent n-grams."""
     complete = size <= MAX_GRAMS
     chosen = evidence if complete else evidence.orderBy(F.desc("times"), "gram").limit(MAX_GRAMS)
     grams = chosen.select("gram", "evidence").toArrow().sort_by("gram")
-    contexts = (backoff if complete else backoff.limit(0)).toArrow().sort_by("context")
-    return HeldGrams(*(t[c].to_numpy() for t in (grams, contexts) for c in t.column_names), complete)
+    return HeldGrams(grams["gram"].to_numpy(), grams["evidence"].to_numpy(), complete)
 
 
 class _Words(NamedTuple):
@@ -143,9 +140,6 @@ def _words(held: HeldGrams, texts: pa.Array) -> _Words:
     value = np.zeros(len(grams))
     value[known] = held.evidence[at[known]]
     if held.complete:
-        context, seen = find_sorted(held.contexts, grams >> BITS)
-        unseen = ~known & seen
-        value[unseen] = held.backoff[context[unseen]]
         known[:] = True
     return _Words(codes, np.bincount(owner, value, len(codes)), np.bincount(owner, minlength=len(codes)), order, bounds,
                   grams[~known], owner[~known])
@@ -192,9 +186,9 @@ def learn_toxicity(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", t
     size, *totals = counted.agg(F.count("*"), F.sum("toxic"), F.sum("ordinary")).first()
     if not all(totals):
         return None
-    evidence, backoff = _evidence(counted)
-    held = docs.sparkSession.sparkContext.broadcast(_hold(evidence, backoff, size))
-    model = ToxicityModel(held, evidence, backoff, np.zeros(0), np.zeros(0))
+    evidence = _evidence(counted)
+    held = docs.sparkSession.sparkContext.broadcast(_hold(evidence, size))
+    model = ToxicityModel(held, evidence, np.zeros(0), np.zeros(0))
     fitting = known.filter(bucket == FIT_BUCKET)
     share = min(1.0, MAX_FIT_ROWS / max(1, fitting.count()))
     chosen = F.pmod(F.xxhash64("id"), F.lit(1 << 20)) < int(share * (1 << 20))
@@ -202,7 +196,9 @@ def learn_toxicity(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", t
                         lambda found: pa.array(list(found), pa.list_(pa.float64())), "description array<double>").toPandas()
     if sample["toxic"].nunique() < 2:
         return None
-    curve, scale = _fit_curve(np.stack(sample["description"]), sample["toxic"].to_numpy(float))
+    # Texts of unknown n-grams are described by zeros; some of them, as ordinary ones, teach the curve that they tell nothing.
+    unknown = np.zeros((1 + len(sample) // 20, 1 + 2 * STRONGEST))
+    curve, scale = _fit_curve(np.vstack([*sample["description"], unknown]), np.append(sample["toxic"], unknown[:, 0]))
     return model._replace(curve=curve, scale=scale)
 
 
@@ -256,9 +252,8 @@ def _looked_up(rows: DataFrame, model: ToxicityModel) -> DataFrame:
         .withColumn("row", F.monotonically_increasing_id()), "text-parts")
     words = parts.select("row", F.explode("open").alias("w")).select("row", "w.*")
     wanted = words.select("code", "grams").dropDuplicates(["code"]).select("code", F.explode("grams").alias("gram"))
-    grams = (wanted.select("gram").distinct().withColumn("context", _context("gram"))
-             .join(model.evidence.select("gram", "evidence"), "gram", "left").join(model.backoff, "context", "left")
-             .select("gram", F.coalesce("evidence", "backoff", F.lit(0.0)).cast("double").alias("found")))
+    grams = (wanted.select("gram").distinct().join(model.evidence.select("gram", "evidence"), "gram", "left")
+             .select("gram", F.coalesce("evidence", F.lit(0.0)).cast("double").alias("found")))
     found = wanted.join(grams, "gram").groupBy("code").agg(F.sum("found").alias("found"))
     own = F.col("value") + F.col("found")
     often = F.least("times", F.lit(STRONGEST)).cast("int")

@@ -137,7 +137,8 @@ def text_pieces(texts: pa.Array, spaces: bool = False, undivided: re.Pattern[byt
         starts = np.sort(np.concatenate((starts[~inner], edges[kept])))
         ends = np.sort(np.concatenate((ends[~inner], edges[kept + 1])))
     if spaces:
-        ends = np.union1d(ends, edges[1:][np.diff(edges) > 0])
+        ends = np.sort(np.concatenate((ends, edges[1:][np.diff(edges) > 0])))
+        ends = ends[np.diff(ends, prepend=0) > 0]
         starts = np.concatenate(([0], ends[:-1]))[:len(ends)]
     order, codes = pd.factorize(_codes(folded, starts, ends))
     first = np.empty(len(codes), np.int64)
