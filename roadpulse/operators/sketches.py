@@ -2,22 +2,20 @@
 
 * distinct counts use HyperLogLog sketches (``hll_sketch_agg``): fixed-size,
   mergeable, combined map-side;
-* heavy hitters use Misra-Gries summaries: each task keeps at most ``k``
-  counters per group while it reads its rows in Arrow batches, the summaries
-  are merged with one small shuffle and reduced to ``k`` counters again.  An
-  estimate is below the true count by at most ``total / (k + 1)``.
+* heavy hitters use frequent-items sketches (``approx_top_k_accumulate``).  They
+  can be stored, one per group and day say, and combined later: the answer for a
+  week comes from seven small rows per group, not from the posts.
 """
 
 from __future__ import annotations
 
-from typing import Iterator
-
-import pandas as pd
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 HLL_LG_K = 14
+# An estimate is off by at most 3.5 / 4096 of a group's rows: a sketch that
+# tracks 3,000 items has 4,096 counters.
+TRACKED_ITEMS = 3000
 
 
 def null_safe_key(*cols: str) -> Column:
@@ -30,40 +28,17 @@ def distinct_estimate(df: DataFrame, group: list[str], key: Column, out: str = "
             .agg(F.hll_sketch_estimate(F.hll_sketch_agg(key, HLL_LG_K)).cast("double").alias(out)))
 
 
-def misra_gries(df: DataFrame, group: str, item: str, k: int) -> DataFrame:
-    """(group, item, est) with at most ``k`` items per group.
-
-    ``df`` holds one row per occurrence with non-null ``group`` and ``item``.
-    """
-    schema = T.StructType([T.StructField(group, T.StringType()),
-                           T.StructField(item, T.StringType()),
-                           T.StructField("est", T.LongType())])
-
-    # Self-contained so executors need nothing but pandas to run it.
-    def summarize(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        def reduce_to_k(counts: dict) -> dict:
-            if len(counts) <= k:
-                return counts
-            cut = sorted(counts.values(), reverse=True)[k]
-            return {key: c - cut for key, c in counts.items() if c > cut}
+def item_sketches(df: DataFrame, group: list[str], item: str) -> DataFrame:
+    """Per group: ``sketch``, a storable summary of its most frequent items, and ``total``, its rows with an item."""
+    return df.where(F.col(item).isNotNull()).groupBy(*group).agg(
+        F.expr(f"approx_top_k_accumulate(`{item}`, {TRACKED_ITEMS})").alias("sketch"), F.count(F.lit(1)).alias("total"))
 
-        summaries: dict[str, dict] = {}
-        for b in batches:
-            for (g, it), c in b.groupby([group, item]).size().items():
-                s = summaries.setdefault(g, {})
-                s[it] = s.get(it, 0) + int(c)
-            for g in list(summaries):
-                summaries[g] = reduce_to_k(summaries[g])
-        rows = [(g, it, c) for g, s in summaries.items() for it, c in s.items()]
-        yield pd.DataFrame(rows, columns=[group, item, "est"])
 
-    partial = df.select(group, item).mapInPandas(summarize, schema)
-    merged = partial.groupBy(group, item).agg(F.sum("est").alias("est"))
-    w = Window.partitionBy(group).orderBy(F.col("est").desc())
-    ranked = merged.withColumn("_r", F.row_number().over(w))
-    cut = (ranked.where(F.col("_r") == k + 1)
-           .select(group, F.col("est").alias("_cut")))
-    return (ranked.join(cut, group, "left")
-            .withColumn("est", F.col("est") - F.coalesce(F.col("_cut"), F.lit(0)))
-            .where(F.col("est") > 0)
-            .select(group, item, "est"))
+def heavy_hitters(sketches: DataFrame, group: list[str], item: str, share: float) -> DataFrame:
+    """(group, item, ``n_est``) for items with about ``share`` or more of a group's rows, from any number of sketches per group."""
+    combined = sketches.groupBy(*group).agg(
+        F.expr(f"approx_top_k_combine(sketch, {TRACKED_ITEMS})").alias("sketch"), F.sum("total").alias("total"))
+    top = F.expr(f"approx_top_k_estimate(sketch, {int(2 / share)})")
+    return (combined.select(*group, "total", F.explode(top).alias("top"))
+            .where(F.col("top.count") >= F.lit(share) * F.col("total"))
+            .select(*group, F.col("top.item").alias(item), F.col("top.count").cast("double").alias("n_est")))

@@ -7,15 +7,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadpulse.functions import rules as R
+from roadpulse.functions.timefmt import utc_date
 from roadpulse.operators.chains import chains
-from roadpulse.operators.sketches import distinct_estimate, misra_gries, null_safe_key
+from roadpulse.operators.sketches import distinct_estimate, heavy_hitters, item_sketches, null_safe_key
 from roadpulse.plans.common import batch_accident_posts
 from roadpulse.sources.archive import city_posts
 
 # Heavy hitters: report locations holding at least this share of a city's
-# accident posts; counters per city bound the estimate error by 1/(k+1).
+# accident posts.
 HEAVY_SHARE = 0.02
-HEAVY_COUNTERS = 399
 
 
 def approx_distinct_accidents(spark: SparkSession, base: str) -> DataFrame:
@@ -28,15 +28,15 @@ def approx_distinct_accidents(spark: SparkSession, base: str) -> DataFrame:
     return distinct_estimate(p, ["city"], null_safe_key("location", "road", "detail"))
 
 
+def daily_location_sketches(spark: SparkSession, base: str) -> DataFrame:
+    """A frequent-locations sketch per city and day of accident posts, to be stored and combined."""
+    posts = batch_accident_posts(spark, base).withColumn("date", utc_date("ts"))
+    return item_sketches(posts, ["city", "date"], "location")
+
+
 def approx_location_heavy_hitters(spark: SparkSession, base: str) -> DataFrame:
-    """Locations holding a large share of a city's accident posts, from
-    bounded per-task Misra-Gries summaries."""
-    p = batch_accident_posts(spark, base).where(F.col("location").isNotNull())
-    totals = p.groupBy("city").agg(F.count(F.lit(1)).alias("total"))
-    mg = misra_gries(p, "city", "location", HEAVY_COUNTERS)
-    return (mg.join(totals, "city")
-            .where(F.col("est") >= F.lit(HEAVY_SHARE) * F.col("total"))
-            .select("city", "location", F.col("est").cast("double").alias("n_est")))
+    """Locations holding a large share of a city's accident posts, from its daily sketches."""
+    return heavy_hitters(daily_location_sketches(spark, base), ["city"], "location", HEAVY_SHARE)
 
 
 def accident_update_chains(spark: SparkSession, base: str) -> DataFrame:

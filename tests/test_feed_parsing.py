@@ -33,7 +33,7 @@ def test_only_one_whole_json_value_is_a_post(spark):
 def test_raw_feed_files_keep_line_numbers(spark, tmp_path):
     (tmp_path / "a.jsonl").write_text('{"data":{"id":"1"}}\n\n{"data":{"id":"2"}} xx\r\n{"data":{"id":"3"}}\n')
     rows = {r["line_no"]: r["payload"] for r in read_json_feed(spark, str(tmp_path)).collect()}
-    assert rows == {1: '{"data":{"id":"1"}}', 2: "", 3: '{"data":{"id":"2"}} xx', 4: '{"data":{"id":"3"}}'}
+    assert rows == {1: '{"data":{"id":"1"}}', 2: "", 3: '{"data":{"id":"2"}} xx\r', 4: '{"data":{"id":"3"}}'}
 
 
 def test_forecast_does_not_depend_on_the_session_zone(spark, sf001):

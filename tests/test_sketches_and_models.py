@@ -11,6 +11,7 @@ from collections import Counter
 
 from pyspark.sql import functions as F
 
+from roadpulse.operators.sketches import heavy_hitters, item_sketches
 from roadpulse.plans import accident_sketches as K
 from roadpulse.plans import audits as U
 from roadpulse.plans import clearance_reports as C
@@ -74,6 +75,19 @@ def test_heavy_hitters_bounds_on_skewed_posts(spark, tmp_path_factory, sf001):
             assert abs(got[(city, loc)] - n) <= 0.005 * totals[city]
 
 
+def test_stored_daily_sketches_combine_to_the_counts_of_the_week(spark, tmp_path):
+    rng = random.Random(8)
+    rows = [("C1", day, rng.choice(["Hot", "Hot", "Warm"] + [f"Place{rng.randrange(5000)}"] * 5), 1)
+            for day in range(7) for _ in range(2000)]
+    posts = spark.createDataFrame(rows + [("C1", 0, None, 1)], "city string, day int, location string, total int")
+    item_sketches(posts, ["city", "day"], "location").write.parquet(str(tmp_path / "sketches"))
+    found = {r["location"]: r["n_est"] for r in heavy_hitters(
+        spark.read.parquet(str(tmp_path / "sketches")), ["city"], "location", 0.02).collect()}
+    exact = {place: sum(r[2] == place for r in rows) for place in ("Hot", "Warm")}
+    assert found.keys() == exact.keys()
+    assert all(abs(found[place] - n) <= 0.005 * len(rows) for place, n in exact.items())
+
+
 def test_duration_quantiles_are_observed_values_near_their_rank(spark, sf001):
     q = {r["city"]: r for r in C.clearance_duration_quantiles(spark, sf001).collect()}
     d = C.clearance_durations(spark, sf001).where(F.col("seconds").isNotNull())

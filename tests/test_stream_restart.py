@@ -39,7 +39,8 @@ def _land_files(base: str, folder: str, n_files: int = 12) -> list[str]:
 
 
 STARTERS = {
-    "landing": (lambda run: [G.start_quarantine(run), G.start_landing(run)], G.read_landing),
+    "landing": (lambda run: [G.start_landing(run)], G.read_landing),
+    "quarantine": (lambda run: [G.start_landing(run)], G.read_quarantine),
     "accident_count": (lambda run: [L.start_accident_count(run)],
                        lambda run: L.S.read_snapshot(run.spark, run.output("live_accident_count"),
                                                      L.ACCIDENT_COUNT_SCHEMA)),
@@ -117,3 +118,17 @@ def test_late_and_far_dated_posts_count_however_the_feed_is_cut(spark, sf001, tm
         assert [(r["last_seen"].year, r["n_posts"]) for r in still_open] == [(2099, 2)]
         pairs = C.read_clearance_pairs_bounded(run).collect()
         assert [(r["report_id"], r["clearance_id"]) for r in pairs] == [("0", "3")]
+
+
+def test_landing_keeps_no_posts_in_state_and_replays_a_batch(spark, sf001, landed, tmp_path):
+    """The table itself tells which posts have landed, also when a batch is written again."""
+    run = L.LiveRun(spark, sf001, source=os.path.dirname(landed[0]), work=str(tmp_path / "work"), max_files_per_trigger=6)
+    query = G.start_landing(run)
+    query.awaitTermination()
+    assert [p["stateOperators"] for p in query.recentProgress if p["numInputRows"]] == [[], []]
+    expected = spark_rows(G.read_landing(run))
+    lines = G.FD.parsed(spark.read.parquet(*landed[6:]))
+    assert G.new_posts(run, lines, 2).isEmpty()
+    second = spark.read.parquet(run.output(G.LANDING)).where("batch = 1").select(*G.read_landing(run).columns)
+    assert spark_rows(G.new_posts(run, lines, 1).select(*second.columns)) == spark_rows(second)
+    assert len({r[0] for r in expected}) == len(expected)
