@@ -9,16 +9,7 @@ from pyspark.sql import functions as F
 
 from roadpulse.functions.timefmt import utc_date
 from roadpulse.sources import feed as FD
-from roadpulse.sources.accounts import accounts
-
-
-def live_posts(spark: SparkSession, base: str) -> DataFrame:
-    """Feed posts once per id (earliest delivery) with the author's city;
-    posts of authors without a city are dropped."""
-    first = FD.first_deliveries(FD.deliveries(FD.feed_lines(spark, base)))
-    acc = accounts(spark, base).where(F.col("city_code").isNotNull()).select(
-        "author_id", F.col("city_code").alias("city"))
-    return first.join(acc, "author_id")
+from roadpulse.sources.accounts import accounts, city_accounts
 
 
 def feed_line_quality(spark: SparkSession, base: str) -> DataFrame:
@@ -53,9 +44,16 @@ def duplicate_deliveries(spark: SparkSession, base: str) -> DataFrame:
             .where(F.col("deliveries") > 1))
 
 
+def _first_landings(spark: SparkSession, base: str) -> DataFrame:
+    """Each post id once, with its account, time and first landing; texts stay out of the shuffle."""
+    landings = FD.deliveries(FD.feed_lines(spark, base)).select("id", "author_id", "ts", "landed_at", "file_name", "line_no")
+    return FD.first_deliveries(landings)
+
+
 def feed_latency_by_city(spark: SparkSession, base: str, late_seconds: int = 3600) -> DataFrame:
     """Delay from post time to first landing, per city."""
-    p = live_posts(spark, base).where(F.col("ts").isNotNull())
+    p = (_first_landings(spark, base).where(F.col("ts").isNotNull())
+         .join(city_accounts(spark, base), "author_id"))
     delay = F.unix_seconds("first_landed_at") - F.unix_seconds("ts")
     p = p.withColumn("delay", delay)
     return (p.groupBy("city")
@@ -67,8 +65,7 @@ def feed_latency_by_city(spark: SparkSession, base: str, late_seconds: int = 360
 
 def account_activity_daily(spark: SparkSession, base: str) -> DataFrame:
     """Posts per posting account and UTC day, known or not, with its city."""
-    first = FD.first_deliveries(FD.deliveries(FD.feed_lines(spark, base)))
-    counts = (first.groupBy("author_id", utc_date("ts").alias("date"))
+    counts = (_first_landings(spark, base).groupBy("author_id", utc_date("ts").alias("date"))
               .agg(F.count(F.lit(1)).alias("n")))
     acc = accounts(spark, base).select("author_id", F.col("city_code").alias("city"),
                                        F.lit(True).alias("known"))
