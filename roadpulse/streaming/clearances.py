@@ -2,8 +2,7 @@
 clearance answers which report within three hours.
 
 Posts can land weeks late or carry a date far ahead, so nothing here depends
-on a watermark or on the order of landing.  A stream only remembers the ids
-it has seen.  The posts that matter are kept as short events in a table, one
+on a watermark on their dates or on the order of landing.  The posts that matter are kept as short events in a table, one
 folder per micro-batch, and every micro-batch works out again what its own
 posts can change:
 
@@ -22,11 +21,11 @@ from pyspark.sql.streaming import StreamingQuery
 
 from roadpulse.functions import rules as R
 from roadpulse.functions.roads import pairing_road
-from roadpulse.functions.timefmt import utc_date
 from roadpulse.operators import episodes as E
 from roadpulse.plans.clearance_reports import episode_events
 from roadpulse.streaming import sinks as S
 from roadpulse.streaming.live import LiveRun, run_all
+from roadpulse.streaming.once import SeenPosts
 
 EVENT_SCHEMA = ("id string, city string, location string, ts timestamp, road string, "
                 "is_clearance boolean, is_accident boolean, batch int")
@@ -34,8 +33,7 @@ EPISODE_SCHEMA = ("city string, location string, road string, episode bigint, op
                   "last_seen timestamp, n_accidents bigint, cleared timestamp, clearance_id string, batch int")
 
 PAIR_SECONDS = 3 * 3600
-PAIR_POST_SCHEMA = ("id string, city string, location string, ts timestamp, road string, text string, "
-                    "batch int, date date")
+PAIR_POST_SCHEMA = "id string, city string, location string, ts timestamp, road string, text string"
 PAIR_SCHEMA = ("city string, location string, road string, report_id string, "
                "clearance_id string, report_ts timestamp, cleared_ts timestamp")
 
@@ -93,28 +91,29 @@ def _pairs(reports: DataFrame, clearances: DataFrame) -> DataFrame:
 
 
 def start_clearance_pairs_bounded(run: LiveRun, name: str = "live_clearance_pairs_bounded") -> StreamingQuery:
-    """Pairs whose clearance comes within three hours after the report, each once."""
+    """Pairs whose clearance comes within three hours after the report, each once.
+
+    The stream forgets a post's id ``run.forget_seconds`` after its arrival;
+    late and repeated posts are checked against the stored posts of their date.
+    """
     is_clear = R.clearance("text")
     posts = run.posts(F.col("location").isNotNull() & F.col("ts").isNotNull() & F.col("text").isNotNull(),
                       ["city", "location", "ts", F.when(is_clear, pairing_road("text")).alias("road"),
-                       F.when(~is_clear, F.col("text")).alias("text")])
-    seen_path = f"{run.work}/{name}/posts"
+                       F.when(~is_clear, F.col("text")).alias("text")], dedupe=False)
+    seen = SeenPosts(f"{run.work}/{name}/posts", PAIR_POST_SCHEMA, run.forget_seconds)
 
     def write(df: DataFrame, batch_id: int) -> None:
-        (df.withColumn("date", utc_date("ts")).hint("rebalance", "date").write.mode("overwrite")
-         .partitionBy("date").parquet(f"{seen_path}/{S.BATCH_COL}={batch_id}"))
-        seen = S.read_snapshot(df.sparkSession, seen_path, PAIR_POST_SCHEMA)
-        new = seen.where(F.col(S.BATCH_COL) == batch_id)
+        new = seen.add(df, batch_id)
         # Only the days that new posts can reach are read again.
         days = new.select(F.explode(F.array(F.date_sub("date", 1), "date", F.date_add("date", 1))).alias("date")).distinct()
-        old = seen.where(F.col(S.BATCH_COL) < batch_id).join(days, "date", "left_semi")
+        old = seen.read(df.sparkSession).where(F.col(S.BATCH_COL) < batch_id).join(days, "date", "left_semi")
         reports, clearances = F.col("text").isNotNull(), F.col("road").isNotNull()
         found = (_pairs(new.where(reports), new.where(clearances))
                  .unionByName(_pairs(new.where(reports), old.where(clearances)))
                  .unionByName(_pairs(old.where(reports), new.where(clearances))))
         found.write.mode("overwrite").parquet(f"{run.output(name)}/{S.BATCH_COL}={batch_id}")
 
-    return run.start(posts, name, "append", foreach=write)
+    return run.start(seen.arrivals(posts), name, "append", foreach=write)
 
 
 def read_clearance_pairs_bounded(run: LiveRun, name: str = "live_clearance_pairs_bounded") -> DataFrame:

@@ -30,13 +30,14 @@ from pyspark.sql.streaming import StreamingQuery
 from roadpulse.functions import rules as R
 from roadpulse.functions.classify import incident_labels, label_expr, load_rules
 from roadpulse.functions.roads import pairing_road
-from roadpulse.functions.timefmt import date_of_epoch
+from roadpulse.functions.timefmt import DAY, date_of_epoch
 from roadpulse.operators.ranking import competition_rank, top_k, zero_filled
 from roadpulse.session import new_work_dir
 from roadpulse.sources import feed as FD
 from roadpulse.sources.accounts import cities, city_accounts
 from roadpulse.sources.json_files import stream_json_feed
 from roadpulse.streaming import sinks as S
+from roadpulse.streaming.once import SeenPosts
 
 # How often a run looks for failed queries and for its time limit.
 POLL_SECONDS = 0.5
@@ -59,6 +60,8 @@ class LiveRun:
     work: str | None = None
     max_files_per_trigger: int | None = None
     trigger: dict = field(default_factory=lambda: {"availableNow": True})
+    # How long the jobs that store their posts also remember ids in the stream.
+    forget_seconds: int = DAY
     # "parquet" for landed feed_lines files, "json" for raw JSON-lines files.
     source_format: str = "parquet"
 
@@ -180,22 +183,27 @@ def start_incident_counts(run: LiveRun, name: str = "live_incident_counts") -> S
     counts = (run.posts(R.live_incident("text"), ["city", R.headline("text").alias("headline")])
               .groupBy("city", "headline")
               .agg(F.count(F.lit(1)).alias("n")))
-    return run.start(counts, name, "update", foreach=S.update_log_writer(run.output(name)))
+    return run.start(counts, name, "update", foreach=_incident_log(run, name).write)
+
+
+def _incident_log(run: LiveRun, name: str) -> S.UpdateLog:
+    return S.UpdateLog(run.output(name), ("city", "headline"), INCIDENT_COUNTS_SCHEMA)
 
 
 def read_incident_counts(run: LiveRun, name: str = "live_incident_counts") -> DataFrame:
-    return S.read_latest(run.spark, run.output(name), ["city", "headline"], ["city", "headline", "n"],
-                         INCIDENT_COUNTS_SCHEMA)
+    return _incident_log(run, name).read(run.spark)
 
 
 def start_accident_locations(run: LiveRun, name: str = "live_accident_locations") -> StreamingQuery:
-    return run.start(_accident_location_counts(run), name, "update",
-                     foreach=S.update_log_writer(run.output(name)))
+    return run.start(_accident_location_counts(run), name, "update", foreach=_location_log(run, name).write)
+
+
+def _location_log(run: LiveRun, name: str) -> S.UpdateLog:
+    return S.UpdateLog(run.output(name), ("city", "location"), ACCIDENT_LOCATIONS_SCHEMA)
 
 
 def read_accident_locations(run: LiveRun, name: str = "live_accident_locations") -> DataFrame:
-    return S.read_latest(run.spark, run.output(name), ["city", "location"], ["city", "location", "n"],
-                         ACCIDENT_LOCATIONS_SCHEMA)
+    return _location_log(run, name).read(run.spark)
 
 
 def start_top_locations(run: LiveRun, name: str = "live_top_locations", k: int = 5) -> StreamingQuery:
@@ -250,24 +258,40 @@ BUSINESS_START = 8 * 3600
 BUSINESS_END = 17 * 3600
 
 
+BUSINESS_DAY_SCHEMA = "city string, local_date date, n bigint"
+BUSINESS_POST_SCHEMA = "id string, city string, local_date date, ts timestamp"
+
+
+def _business_day_log(run: LiveRun, name: str) -> S.UpdateLog:
+    return S.UpdateLog(run.output(name), ("city", "local_date"), BUSINESS_DAY_SCHEMA)
+
+
 def start_business_day_counts(run: LiveRun, name: str = "live_business_day_counts") -> StreamingQuery:
     """Counts per city and local day of accident posts made in business hours.
 
-    Without a watermark, a post that lands weeks late or carries a date far
-    ahead neither gets lost nor drops others; state is one count per city and
-    day, and the ids of business-hour accident posts.
+    The stream forgets a post's id ``run.forget_seconds`` after its arrival; a
+    post that lands weeks late, or again, or carries a date far ahead is
+    checked against the stored ids of its date (``streaming.once``).
     """
     local = F.unix_seconds(F.from_utc_timestamp("ts", F.col("time_zone")))
     second = F.pmod(local, F.lit(86400))
     keep = R.live_accident("text") & (second >= BUSINESS_START) & (second < BUSINESS_END)
-    counts = (run.posts(keep, ["city", date_of_epoch(local).alias("local_date")])
-              .groupBy("city", "local_date").agg(F.count(F.lit(1)).alias("n")))
-    return run.start(counts, name, "update", foreach=S.update_log_writer(run.output(name)))
+    posts = run.posts(keep, ["city", date_of_epoch(local).alias("local_date"), "ts"], dedupe=False)
+    seen = SeenPosts(f"{run.work}/{name}/posts", BUSINESS_POST_SCHEMA, run.forget_seconds)
+    log = _business_day_log(run, name)
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        new = seen.add(batch, batch_id).groupBy("city", "local_date").agg(F.count(F.lit(1)).alias("new"))
+        before = log.before(batch.sparkSession, batch_id).select("city", "local_date", "n")
+        totals = new.join(before, ["city", "local_date"], "left").select(
+            "city", "local_date", (F.col("new") + F.coalesce("n", F.lit(0))).alias("n"))
+        log.write(totals, batch_id)
+
+    return run.start(seen.arrivals(posts), name, "append", foreach=write)
 
 
 def read_business_day_counts(run: LiveRun, name: str = "live_business_day_counts") -> DataFrame:
-    return S.read_latest(run.spark, run.output(name), ["city", "local_date"], ["city", "local_date", "n"],
-                         "city string, local_date date, n bigint, batch int")
+    return _business_day_log(run, name).read(run.spark)
 
 
 # ---------------------------------------------------------------- clearance pairs
