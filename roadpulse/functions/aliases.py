@@ -2,18 +2,20 @@
 
 Each city has ordered SQL ``LIKE`` patterns (case-sensitive, whole value) that
 rewrite a location spelling to its canonical name; the first matching pattern
-wins and other locations pass through.  The alias table is small and bounded,
-so it is compiled into one nested ``CASE`` (city first, then its patterns).
+wins and other locations pass through.  Patterns are filed under their city and
+the text before their first wildcard (``functions.rule_index``), so a location
+is only compared with the patterns of its city that start as it does.
 """
 
 from __future__ import annotations
 
-from collections import defaultdict
+import re
 from dataclasses import dataclass
 
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
+from roadpulse.functions.rule_index import IndexedRule, first_match
 from roadpulse.sources.tables import bounded_rows, read_table
 
 
@@ -30,41 +32,29 @@ def load_aliases(spark: SparkSession, base: str) -> list[AliasRule]:
         "city_code", "rule_order", "pattern", "canonical")
     rows = bounded_rows(df, what="place_aliases")
     rules = [AliasRule(r["city_code"], int(r["rule_order"]), r["pattern"], r["canonical"])
-             for r in rows]
+             for r in rows if r["city_code"] is not None and r["pattern"] is not None]
     return sorted(rules, key=lambda a: (a.city, a.order))
 
 
-def _by_city(rules: list[AliasRule]):
-    grouped: dict[str, list[AliasRule]] = defaultdict(list)
-    for r in rules:
-        grouped[r.city].append(r)
-    return grouped
-
-
 def canonical_expr(rules: list[AliasRule], city="city", location="location") -> Column:
     """The canonical location of ``location`` in ``city``."""
     loc = F.col(location) if isinstance(location, str) else location
     c = F.col(city) if isinstance(city, str) else city
-    return F.coalesce(_match(rules, c, loc, "canonical"), loc)
+    return F.coalesce(_match(rules, c, loc)["result"], loc)
 
 
 def matched_order_expr(rules: list[AliasRule], city="city", location="location") -> Column:
     """``rule_order`` of the matching alias pattern, NULL when none matches."""
     loc = F.col(location) if isinstance(location, str) else location
     c = F.col(city) if isinstance(city, str) else city
-    return _match(rules, c, loc, "order")
+    return _match(rules, c, loc)["rule_order"]
 
 
-def _match(rules, c: Column, loc: Column, field: str) -> Column:
-    outer = None
-    for city, city_rules in sorted(_by_city(rules).items()):
-        inner = None
-        for r in city_rules:
-            value = F.lit(r.canonical) if field == "canonical" else F.lit(r.order)
-            cond = loc.like(r.pattern)
-            inner = F.when(cond, value) if inner is None else inner.when(cond, value)
-        cond = c == F.lit(city)
-        outer = F.when(cond, inner) if outer is None else outer.when(cond, inner)
-    if outer is None:
-        return F.lit(None).cast("string" if field == "canonical" else "int")
-    return outer
+def _match(rules: list[AliasRule], city: Column, location: Column) -> Column:
+    literals = [re.split(r"[%_\\]", r.pattern) for r in rules]
+    indexed = [IndexedRule(f"{r.city}\n{parts[0]}", parts[-1], r.order, r.pattern, r.canonical)
+               for r, parts in zip(rules, literals)]
+    longest = F.lit(max((len(parts[0]) for parts in literals), default=0))
+    starts = F.transform(F.sequence(F.lit(0), F.when(location.isNotNull(), F.least(F.length(location), longest))),
+                         lambda n: F.concat(city, F.lit("\n"), F.substring(location, F.lit(1), n)))
+    return first_match(indexed, location, starts, lambda pattern: F.like(location, pattern))

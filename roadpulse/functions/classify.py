@@ -6,18 +6,20 @@ means no letter, digit or underscore touches either end of the phrase, and a
 space inside a phrase matches any one whitespace character (a newline too), so
 line breaks and surrounding text do not matter while letter case does.
 
-The rule table is small and bounded, so it is read once and compiled into a
-single ``CASE WHEN`` expression that runs in generated code on the executors.
+Phrases are filed under their first word (``functions.rule_index``), so a text
+is only searched for phrases that start with one of its own words.
 """
 
 from __future__ import annotations
 
 import re
+import unicodedata
 from dataclasses import dataclass
 
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
+from roadpulse.functions.rule_index import IndexedRule, first_match
 from roadpulse.sources.tables import bounded_rows, read_table
 
 NOT_RELEVANT = "Not Relevant"
@@ -42,6 +44,12 @@ def phrase_regex(phrase: str) -> str:
     return rf"(?U)(?<!{_WORD}){body}(?!{_WORD})"
 
 
+def first_word(phrase: str) -> str:
+    """The first run of letters, digits and underscores; ``''`` if there is none."""
+    spaced = "".join(c if c == "_" or unicodedata.category(c)[0] in "LN" else " " for c in phrase)
+    return next(iter(spaced.split()), "")
+
+
 def rules_from_rows(rows) -> list[PhraseRule]:
     rules = [PhraseRule(int(r["rule_order"]), r["phrase"], r["label"]) for r in rows
              if r["phrase"] is not None and r["label"] is not None]
@@ -56,13 +64,11 @@ def load_rules(spark: SparkSession, base: str) -> list[PhraseRule]:
 def label_expr(rules: list[PhraseRule], text="text") -> Column:
     """The label of ``text`` under ``rules`` (first match in rule order)."""
     t = F.col(text) if isinstance(text, str) else text
-    expr = None
-    for rule in rules:
-        cond = t.rlike(phrase_regex(rule.phrase))
-        expr = F.when(cond, F.lit(rule.label)) if expr is None else expr.when(cond, F.lit(rule.label))
-    if expr is None:
-        return F.lit(NOT_RELEVANT)
-    return expr.otherwise(F.lit(NOT_RELEVANT))
+    words = F.regexp_extract_all(t, F.lit(f"{_WORD}+"), F.lit(0))
+    keys = F.array_distinct(F.concat(words, F.array(F.lit(""))))
+    indexed = [IndexedRule(first_word(r.phrase), r.phrase.split(" ")[-1], r.order, phrase_regex(r.phrase), r.label)
+               for r in rules]
+    return F.coalesce(first_match(indexed, t, keys, lambda regex: F.rlike(t, regex))["result"], F.lit(NOT_RELEVANT))
 
 
 def labels(rules: list[PhraseRule]) -> list[str]:

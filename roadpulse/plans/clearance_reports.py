@@ -32,8 +32,10 @@ def pair_reports(posts: DataFrame) -> DataFrame:
     road its text contains.  ``posts`` holds each post once with id, city,
     location, text and created_at.
 
-    The join is an equi-join on (city, location) with a residual ``contains``
-    test; a hot location is split by adaptive skew-join handling.
+    Many clearances of a place name the same road, so a report's text is
+    searched once for each distinct road of its place; the clearances are then
+    joined by road, without the text.  Adaptive skew-join handling splits a hot
+    place in both joins.
     """
     located = posts.where(F.col("location").isNotNull())
     is_clear = R.clearance("text")
@@ -43,9 +45,9 @@ def pair_reports(posts: DataFrame) -> DataFrame:
     reports = located.where(~is_clear).select(
         "city", "location", F.col("id").alias("report_id"), F.col("text").alias("report_text"),
         F.col("created_at").alias("accident_time"))
-    pairs = reports.join(clear, ["city", "location"]).where(
-        F.col("report_text").contains(F.col("road")))
-    return pairs.select(*PAIR_COLUMNS)
+    roads = clear.select("city", "location", "road").distinct()
+    named = reports.join(roads, ["city", "location"]).where(F.col("report_text").contains(F.col("road")))
+    return named.drop("report_text").join(clear, ["city", "location", "road"]).select(*PAIR_COLUMNS)
 
 
 def clearance_pairs_batch(spark: SparkSession, base: str) -> DataFrame:

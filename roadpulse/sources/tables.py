@@ -10,9 +10,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from roadpulse.sources.schemas import TABLE_SCHEMAS
 
-# Dimension tables are collected or broadcast only below this many rows; a
-# bigger table is a configuration error (rules) or is joined normally (accounts).
-MAX_DIMENSION_ROWS = 10_000
+# Rule tables are written by people and become part of the plan.  One with more
+# rows than this is taken for a mistake, such as a data table under its name.
+MAX_RULES = 200_000
 
 
 def table_path(base: str, name: str) -> str:
@@ -24,11 +24,11 @@ def read_table(spark: SparkSession, base: str, name: str) -> DataFrame:
     return spark.read.schema(TABLE_SCHEMAS[name]).parquet(table_path(base, name))
 
 
-def bounded_rows(df: DataFrame, limit: int = MAX_DIMENSION_ROWS, what: str = "table"):
-    """Collect a small rule table, refusing one larger than ``limit`` rows."""
+def bounded_rows(df: DataFrame, limit: int = MAX_RULES, what: str = "table"):
+    """Collect a rule table, refusing one larger than ``limit`` rows."""
     rows = df.limit(limit + 1).collect()
     if len(rows) > limit:
-        raise ValueError(f"{what} has more than {limit} rows; it is meant to be a small rule table")
+        raise ValueError(f"{what} has more than {limit} rows; it is meant to be a rule table")
     return rows
 
 
