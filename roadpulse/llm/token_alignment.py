@@ -7,10 +7,11 @@ a link counts for more the oftener its two ids are linked in the whole corpus:
 the pairs that a vocabulary transfer would map onto each other.
 
 Neither tokenizer joins text across the start of white space before a word, so
-a task cuts its texts there and aligns each distinct piece once.  It writes
-blocks of documents with the id pairs found in them; Spark adds up the pairs of
-all blocks, joins the sums back to each block's own pairs, and the documents'
-scores follow from their pieces.  No table of pairs is ever held whole.
+a task cuts its texts there and aligns each distinct piece of a block of
+documents once.  It writes a row per document and a row per id pair linked in
+the block; Spark adds up the pairs of all blocks, joins the sums back to each
+block's own pairs, and brings these together with the block's documents.  No row
+holds more than a document's pairs, and no table of pairs is ever held whole.
 
 Null and empty texts have no tokens, nor have texts that B does not encode
 byte for byte.  Rows with equal ids are kept apart.  An empty table gives no
@@ -32,6 +33,8 @@ import tiktoken
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
+from pyspark.sql.pandas.types import to_arrow_schema
 
 from roadpulse.llm.byte_bpe import SPLIT, UNDIVIDED
 from roadpulse.llm.merge_path import overlaps
@@ -119,12 +122,8 @@ class _Alignment:
         return [b"".join(flat[s:e]) for s, e in zip((2 * bounds[:-1]).tolist(), (2 * bounds[1:]).tolist())]
 
 
-def _lists(values: np.ndarray, bounds: list[int]) -> pa.Array:
-    return pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pa.array(values))
-
-
-def _align_block(tokenizers: _Tokenizers, ids: pa.Array, texts: pa.Array, block: int) -> pa.RecordBatch:
-    """One row: the documents of a block, their pieces, and the id pairs linked in them."""
+def _align_block(tokenizers: _Tokenizers, ids: pa.Array, texts: pa.Array, block: int) -> Iterator[dict[str, pa.Array]]:
+    """Columns of a block's documents, then of the id pairs linked in them."""
     empty = np.asarray(pc.equal(pc.binary_length(texts).fill_null(0), 0))
     space, none = (pa.scalar(x, pa.large_string()) for x in (" ", ""))
     pieces = text_pieces(pc.binary_join_element_wise(space, texts.cast(pa.large_string()).fill_null(""), none), True, WHOLE)
@@ -141,71 +140,80 @@ def _align_block(tokenizers: _Tokenizers, ids: pa.Array, texts: pa.Array, block:
         digests.append(sha256(written[:-1]).hexdigest() if written else "")
     docs = pa.StructArray.from_arrays([ids, *map(pa.array, sums), pa.array(digests, pa.string())],
                                       ["id", *(f.split(":")[0] for f in DOC_FIELDS.split(","))])
-    uses = np.bincount(order, minlength=len(pieces.codes))
     pairs, number = np.unique(found.links, return_inverse=True)
-    times = np.bincount(number, np.repeat(uses, np.diff(found.bounds)), len(pairs)).astype(np.int64)
-    linked = pa.StructArray.from_arrays([pa.array(pairs), pa.array(times)], ["pair", "links"])
-    return pa.record_batch([
-        pa.array([block], pa.int64()), pa.ListArray.from_arrays(pa.array([0, len(ids)], pa.int32()), docs),
-        *(_lists(v.astype(np.int32), [0, len(v)]) for v in (bounds, order, found.bounds, number)),
-        pa.ListArray.from_arrays(pa.array([0, len(pairs)], pa.int32()), linked)],
-        ["block", "docs", "bounds", "pieces", "piece_bounds", "piece_pairs", "pairs"])
+    sizes = np.diff(found.bounds)[order]
+    ends = np.cumsum(sizes)
+    place = np.arange(sizes.sum()) + np.repeat(found.bounds[order] - ends + sizes, sizes)
+    doc = np.repeat(np.arange(len(ids)), np.diff(np.concatenate(([0], ends))[bounds]))
+    own, times = np.unique(doc << 32 | number[place], return_counts=True)
+    own_bounds = np.searchsorted(own, np.arange(len(ids) + 1) << 32)
+    own &= 0xFFFFFFFF
+    yield {"block": pa.array(np.full(len(ids), block)), "doc": docs,
+           "own": _lists(own.astype(np.int32), own_bounds), "times": _lists(times, own_bounds)}
+    links = np.bincount(own, times, len(pairs)).astype(np.int64)
+    yield {"block": pa.array(np.full(len(pairs), block)), "number": pa.array(np.arange(len(pairs), dtype=np.int32)),
+           "pair": pa.array(pairs), "links": pa.array(links)}
+
+
+def _lists(values: np.ndarray, bounds: np.ndarray) -> pa.Array:
+    return pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pa.array(values))
 
 
-def _score_block(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _score_block(docs: pa.Table, counts: pa.Table) -> pa.Table:
     """Documents of a block with the scores of their links, from the corpus-wide counts of its pairs."""
-    for batch in batches:
-        for row in range(batch.num_rows):
-            docs, bounds, pieces, piece_bounds, piece_pairs, counts = (
-                batch.column(name)[row].values for name in
-                ("docs", "bounds", "pieces", "piece_bounds", "piece_pairs", "counts"))
-            columns = docs.flatten()
-            at, *scores = map(np.asarray, counts.flatten()) if counts else [np.empty(0, np.int64)] * 3
-            for score in scores:
-                of_pair = np.empty(len(at), np.int64)
-                of_pair[at] = score
-                running = np.concatenate(([0], np.cumsum(of_pair[np.asarray(piece_pairs)])))
-                of_piece = np.diff(running[np.asarray(piece_bounds)])
-                running = np.concatenate(([0], np.cumsum(of_piece[np.asarray(pieces)])))
-                columns.append(pa.array(np.diff(running[np.asarray(bounds)])))
-            yield pa.record_batch(columns, ["doc_id", *(f.split(":")[0] for f in DOC_FIELDS.split(",")), "n_best", "count_sum"])
+    fields = docs["doc"].combine_chunks().flatten()
+    own, times = (docs[name].combine_chunks() for name in ("own", "times"))
+    bounds = np.concatenate(([0], np.cumsum(np.asarray(own.value_lengths(), np.int64))))
+    own, times, number = np.asarray(own.flatten()), np.asarray(times.flatten()), counts["number"].to_numpy()
+    for name in ("best", "total"):
+        of_pair = np.zeros(len(number), np.int64)
+        of_pair[number] = counts[name].to_numpy()
+        fields.append(pa.array(np.diff(np.concatenate(([0], np.cumsum(of_pair[own] * times)))[bounds])))
+    return pa.table(fields, ["doc_id", *(f.split(":")[0] for f in DOC_FIELDS.split(",")), "n_best", "count_sum"])
 
 
 def aligned_blocks(docs: DataFrame, byte_bpe_file: str, piece_file: str, id_col: str = "doc_id",
                    text_col: str = "text") -> DataFrame:
-    """Blocks of aligned documents; ``pairs`` has the linked id pairs (A << 32 | B) and their number of links."""
+    """Aligned documents, and the id pairs (A << 32 | B) of each block with their number of links.
+
+    A document's row has the numbers of its ``own`` pairs in the block and the
+    ``times`` each is linked; its ``pair`` is null, as ``doc`` is in a pair's row.
+    """
     context = docs.sparkSession.sparkContext
     with open(byte_bpe_file, encoding="utf-8") as a, open(piece_file, "rb") as b:
         files = context.broadcast((a.read(), b.read()))
+    id_type = docs.schema[id_col].dataType.simpleString()
+    schema = T.StructType.fromDDL(f"block bigint, doc struct<id:{id_type},{DOC_FIELDS}>, own array<int>, "
+                                  "times array<bigint>, number int, pair bigint, links bigint")
+    layout = to_arrow_schema(schema)
 
     def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokenizers = _Tokenizers(*files.value)  # goes with the task, so that idle workers hold nothing
         block = TaskContext.get().partitionId() << 32
         for batch in batches:
             for row, texts in text_blocks(batch.column(1), BLOCK_BYTES):
-                yield _align_block(tokenizers, batch.column(0).slice(row, len(texts)), texts, block)
+                for columns in _align_block(tokenizers, batch.column(0).slice(row, len(texts)), texts, block):
+                    size = len(columns["block"])
+                    yield pa.record_batch([columns.get(f.name, pa.nulls(size, f.type)) for f in layout], layout.names)
                 block += 1
 
-    id_type = docs.schema[id_col].dataType.simpleString()
-    return docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).mapInArrow(
-        align, f"block bigint, docs array<struct<id:{id_type},{DOC_FIELDS}>>, bounds array<int>, pieces array<int>, "
-               "piece_bounds array<int>, piece_pairs array<int>, pairs array<struct<pair:bigint,links:bigint>>")
+    return docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).mapInArrow(align, schema)
 
 
 def pair_counts(blocks: DataFrame) -> DataFrame:
-    """``pair``, its ``links`` in the whole corpus, and whether its B id has no ``best`` partner above it."""
-    totals = staged(blocks.select(F.explode("pairs").alias("p")).groupBy("p.pair").agg(F.sum("p.links").alias("links")),
+    """``pair``, its ``total`` of links in the whole corpus, and whether its B id has no ``best`` partner above it."""
+    totals = staged(blocks.filter(F.col("pair").isNotNull()).groupBy("pair").agg(F.sum("links").alias("total")),
                     "token-pairs").withColumn("b", F.col("pair").bitwiseAND(0xFFFFFFFF))
-    highest = totals.groupBy("b").agg(F.max("links").alias("highest"))
-    return totals.join(highest, "b").select("pair", "links", (F.col("links") == F.col("highest")).cast("long").alias("best"))
+    highest = totals.groupBy("b").agg(F.max("total").alias("highest"))
+    return totals.join(highest, "b").select("pair", "total", (F.col("total") == F.col("highest")).cast("long").alias("best"))
 
 
 def alignment_report(docs: DataFrame, byte_bpe_file: str, piece_file: str) -> DataFrame:
     """Tokens, groups and links of every document, and how common its links are in the corpus."""
     blocks = staged(aligned_blocks(docs, byte_bpe_file, piece_file), "aligned-blocks")
-    own = blocks.select("block", F.posexplode("pairs").alias("at", "p")).select("block", "at", "p.pair")
-    counts = (own.join(pair_counts(blocks), "pair").groupBy("block")
-              .agg(F.collect_list(F.struct("at", "best", "links")).alias("counts")))
+    counts = (blocks.select(F.col("block").alias("of_block"), "number", "pair").join(pair_counts(blocks), "pair")
+              .select("of_block", "number", "best", "total"))
+    own = blocks.filter(F.col("pair").isNull()).select("block", "doc", "own", "times")
     id_type = docs.schema["doc_id"].dataType.simpleString()
-    return blocks.drop("pairs").join(counts, "block", "left").mapInArrow(
+    return own.groupBy("block").cogroup(counts.groupBy("of_block")).applyInArrow(
         _score_block, f"doc_id {id_type}, {DOC_FIELDS.replace(':', ' ')}, n_best bigint, count_sum bigint")

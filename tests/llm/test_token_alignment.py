@@ -14,7 +14,7 @@ from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
 from roadpulse.llm.merge_path import overlaps
-from roadpulse.llm.token_alignment import alignment_report
+from roadpulse.llm.token_alignment import aligned_blocks, alignment_report
 
 FOLDER = os.environ.get("TOKENIZER_DIR", "")
 A_FILE, B_FILE = os.path.join(FOLDER, "byte_bpe_50k.json"), os.path.join(FOLDER, "piece_bpe_32k.model")
@@ -77,6 +77,14 @@ def test_alignment_keeps_repeated_and_null_ids_and_empty_tables(spark):
     assert alignment_report(docs.limit(0), A_FILE, B_FILE).count() == 0
 
 
+def test_no_aligned_row_grows_with_the_number_of_documents(spark):
+    """Rows that held a whole block filled the memory of tasks with many blocks."""
+    docs = spark.range(400).selectExpr("id AS doc_id", "concat('some words and number ', id) AS text").coalesce(1)
+    rows = aligned_blocks(docs, A_FILE, B_FILE).collect()
+    assert sum(r["doc"] is not None for r in rows) == 400
+    assert max(len(r["own"] or ()) for r in rows) < 20
+
+
 @settings(max_examples=200, deadline=None)
 @given(st.sets(st.integers(1, 60)), st.sets(st.integers(1, 60)), st.integers(1, 9))
 def test_pieces_of_any_size_find_the_same_overlaps(a, b, steps):
