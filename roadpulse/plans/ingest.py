@@ -56,21 +56,20 @@ def ingest_archive_reports(spark: SparkSession, base: str, out: str | None = Non
     return write_archive_reports(spark, base, out or new_work_dir(spark, "archive_reports"))
 
 
-def import_feed_files(spark: SparkSession, folder: str, out: str | None = None,
-                      named_folders: bool = False) -> DataFrame:
+def import_feed_files(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """Load raw captured feed files into a line table in ``out``.
 
     Every line keeps its file name and line number.  ``status`` is blank,
     broken (not exactly one JSON value), error (no post object), no_id or
     post; each has its own subfolder, so posts and quarantined lines are
-    stored apart.  A rerun replaces the table.  ``named_folders``: see
-    :func:`read_json_feed`.
+    stored apart.  A rerun replaces the table.
     """
     out = out or new_work_dir(spark, "feed_files")
     status = F.coalesce("status", F.lit("post"))
-    lines = parsed(read_json_feed(spark, folder, named_folders)).select(
+    lines = parsed(read_json_feed(spark, folder)).select(
         "file_name", "line_no", "landed_at", "payload", status.alias("status"),
         F.when(F.col("status").isNull(), F.col("env.data.id")).alias("id"))
-    lines.write.mode("overwrite").partitionBy("status").parquet(out)
+    # A task reads a few small files; without this each would write a file per status.
+    lines.hint("rebalance", "status").write.mode("overwrite").partitionBy("status").parquet(out)
     return (spark.read.schema(FEED_TABLE_SCHEMA).parquet(out)
             .select("file_name", "line_no", "payload", "status", "id"))

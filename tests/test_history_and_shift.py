@@ -76,3 +76,13 @@ def test_feed_files_keep_every_line_with_its_number(spark, tmp_path):
     assert [r["status"] for r in rows] == ["post", "blank", "blank", "broken", "broken", "error", "no_id", "post", "post"]
     assert [r["id"] for r in rows if r["status"] == "post"] == ["1", "1", "9"]
     assert (tmp_path / "out" / "status=post").is_dir() and (tmp_path / "out" / "status=broken").is_dir()
+
+
+def test_many_small_feed_files_are_stored_in_few(spark, tmp_path):
+    """Lines made up for the test."""
+    src = tmp_path / "src"
+    src.mkdir()
+    for k in range(200):
+        (src / f"{k}.jsonl").write_text(f'{{"data":{{"id":"{k}"}}}}\n\n')
+    assert import_feed_files(spark, str(src), str(tmp_path / "out")).count() == 400
+    assert len(list((tmp_path / "out").rglob("*.parquet"))) == 2
