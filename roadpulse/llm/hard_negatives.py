@@ -87,7 +87,8 @@ def _meet(anchors: DataFrame, candidates: DataFrame, schema: str,
                 left, right = (np.pad(m, ((0, 0), (0, width - m.shape[1]))) for m in (left, right))
                 yield from find(a, c, product(left, np.ascontiguousarray(right.T).reshape(width, -1)))
 
-    return spread.join(candidate_tiles, "candidates_tile").select("anchors", "candidates").mapInArrow(multiply, schema)
+    # Spark's estimate misses the copies made above, so it would broadcast far more than its limit.
+    return spread.hint("merge").join(candidate_tiles, "candidates_tile").select("anchors", "candidates").mapInArrow(multiply, schema)
 
 
 def _first(found: DataFrame, count: int, keys: list[str], score: str, id_col: str) -> DataFrame:

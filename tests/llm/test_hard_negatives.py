@@ -45,6 +45,14 @@ def test_negatives_equal_scoring_every_pair(spark, monkeypatch):
     assert sorted(map(tuple, found.collect())) == _expected(rows, 10)
 
 
+def test_copies_of_anchor_tiles_are_never_broadcast(spark, monkeypatch):
+    monkeypatch.setattr(hard_negatives, "CANDIDATE_TILE", 50)
+    rows = hard_negatives.scaled_rows(spark.createDataFrame(_rows(230), SCHEMA), "vec_id", "label", "embedding", 256)
+    found = hard_negatives.nearest_positives(rows.filter("id % 10 = 0"), rows, 5)
+    assert found.collect()
+    assert "Broadcast" not in found._jdf.queryExecution().executedPlan().toString()
+
+
 def test_rows_that_share_an_id_count_once_and_few_rows_give_none(spark):
     rows = [(0, [1.0], 0), (1, [1.0], 0), (1, [1.0], 0), (2, [0.5, 3.0], 1), (None, [1.0], 0)]
     found = hard_negatives.mine_hard_negatives(spark.createDataFrame(rows, SCHEMA), F.col("id") == 0)
